@@ -78,8 +78,9 @@ def bucketed_join(spark: SparkSession, left_table: str, right_table: str, on: st
     """Join two catalog tables stored with the same bucketing on ``on``.
 
     Both tables are read with ``spark.table`` so that their bucket metadata
-    reaches the planner; the sort-merge join then reads bucket i of each side
-    together and exchanges neither side.
+    reaches the planner, and the join is pinned to a sort-merge join: it reads
+    bucket i of each side together and exchanges neither side, whatever the
+    tables' sizes.
     """
     left, right = spark.table(left_table), spark.table(right_table)
-    return equi_join(left, right, on, suffix=suffix)
+    return equi_join(left, right, on, suffix=suffix, strategy="merge")

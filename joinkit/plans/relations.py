@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from joinkit.functions.text import fill_empty
 from joinkit.operators.counts import duplicate_rows, join_count, row_counts
-from joinkit.operators.joins import equi_join
+from joinkit.operators.joins import bucketed_join, equi_join
 from joinkit.operators.keyed import key_by, tagged_union
-from joinkit.operators.partitioning import hash_partition
+from joinkit.operators.partitioning import bucket_of_file, hash_partition, write_bucketed
 from joinkit.operators.ordering import sort_with_positions
-from joinkit.session import run_dir
+from joinkit.session import run_dir, unique_table_name
 from joinkit.sources.csv import count_lines, read_csv, read_split, write_counts, write_csv, write_split
 from joinkit.sources.tables import read_table
 
@@ -248,3 +248,23 @@ def sample_joined_rows(spark: SparkSession, tables_dir: str, fraction: float = 0
     through it and are never stored.
     """
     return equi_join_on_foobar(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def bucketed_write(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFrame:
+    """R stored as 16 buckets by foobar, sorted by foobar: rows and buckets holding each key."""
+    out = run_dir(spark, "bucketed_write")
+    table = write_bucketed(read_table(spark, tables_dir, "rel_r"), unique_table_name("rel_r_by_foobar"), KEY, n, out)
+    stored = spark.table(table).select(KEY, bucket_of_file().alias("__bucket"))
+    return stored.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("__bucket").alias("n_buckets"))
+
+
+BUCKETED_WRITE_SQL = "SELECT foobar, count(*) AS rows, CAST(1 AS BIGINT) AS n_buckets FROM rel_r GROUP BY foobar"
+
+
+def bucketed_join_foobar(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFrame:
+    """R and S stored with the same 16-bucket layout by foobar, then joined without exchanging either side."""
+    r, s = relations(spark, tables_dir)
+    out = run_dir(spark, "bucketed_join_foobar")
+    lt = write_bucketed(r, unique_table_name("rel_r_by_foobar"), KEY, n, f"{out}/R")
+    rt = write_bucketed(s, unique_table_name("rel_s_by_foobar"), KEY, n, f"{out}/S")
+    return bucketed_join(spark, lt, rt, KEY)
