@@ -87,7 +87,7 @@ FROM rel_s
 """
 
 
-def tagged_union_rel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tagged_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R and S rows as one keyed collection, each row tagged 'R' or 'S'."""
     r, s = relations(spark, tables_dir)
     return tagged_union(r, s, KEY)
@@ -103,7 +103,7 @@ SELECT 'S' AS side, join_key, payload FROM ({DROP_KEY_FOOBAR_SQL})
 def split_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tagged R and S rows written to one folder per side in one pass, then read back."""
     out = run_dir(spark, "split_by_side")
-    write_split(tagged_union_rel(spark, tables_dir), out, by="side")
+    write_split(tagged_relations(spark, tables_dir), out, by="side")
     return read_split(spark, out).select("side", "join_key", "payload")
 
 
