@@ -37,6 +37,7 @@ def join_count(
     count_col: str = "cnt",
     null_as: str | None = None,
     strategy: str | None = None,
+    split_hot_keys: bool = False,
 ) -> DataFrame:
     """Inner join on ``on``, then one row per distinct joined row with its multiplicity.
 
@@ -59,7 +60,9 @@ def join_count(
 
     left_counted = left.groupBy(*left.columns).agg(F.count(F.lit(1)).alias(_LEFT_CNT))
     right_counted = right.groupBy(*right.columns).agg(F.count(F.lit(1)).alias(_RIGHT_CNT))
-    joined = equi_join(left_counted, right_counted, on, suffix=suffix, null_as=null_as, strategy=strategy)
+    joined = equi_join(
+        left_counted, right_counted, on, suffix=suffix, null_as=null_as, strategy=strategy, split_hot_keys=split_hot_keys
+    )
     right_cnt_name = suffixed_names(left.columns + [_LEFT_CNT], right_rest + [_RIGHT_CNT], suffix)[-1]
     return joined.select(
         *left.columns,

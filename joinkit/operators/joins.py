@@ -39,6 +39,7 @@ def equi_join(
     null_safe: bool = False,
     null_as: str | None = None,
     strategy: str | None = None,
+    split_hot_keys: bool = False,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` on the column ``on``, one row per matching pair.
 
@@ -49,6 +50,9 @@ def equi_join(
     ``strategy`` is a join hint: ``"merge"`` or ``"shuffle_hash"``;
     ``"broadcast"`` is for a right side whose size the caller has checked.
     Without a hint Catalyst decides from measured sizes.
+
+    ``split_hot_keys`` spreads the pairs of keys whose output would swamp one
+    task over several tasks (see ``hot_key_salts``); the rows are the same.
     """
     require_column(left, on, "left relation")
     require_column(right, on, "right relation")
@@ -61,6 +65,11 @@ def equi_join(
     if null_as is not None:
         lkey, rkey = F.coalesce(lkey, F.lit(null_as)), F.coalesce(rkey, F.lit(null_as))
     cond: Column = lkey.eqNullSafe(rkey) if null_safe else lkey == rkey
+    if split_hot_keys and strategy is None:
+        salts = F.broadcast(hot_key_salts(left, right, on, null_as))
+        lhs = _with_salt(left, salts, on, null_as, split_side=True).alias("__l")
+        rhs = _with_salt(right, salts, on, null_as, split_side=False).alias("__r")
+        cond = cond & (F.col("__l.__salt") == F.col("__r.__salt"))
     if strategy is not None:
         rhs = rhs.hint(_STRATEGIES[strategy])
     joined = lhs.join(rhs, cond, "inner")
@@ -74,6 +83,53 @@ def equi_join(
     return joined.select(*left_cols, *right_cols)
 
 
+# A key is hot when it yields more than this share of a task's fair part of the join.
+HOT_SHARE = 4
+# Keys yielding fewer pairs than this are never split: one task handles them easily.
+MIN_HOT_PAIRS = 100_000
+
+
+def hot_key_salts(left: DataFrame, right: DataFrame, on: str, null_as: str | None = None) -> DataFrame:
+    """(key, n_salts, split_left) for every key whose joined pairs exceed one task's share.
+
+    The share is the join's total pairs over ``HOT_SHARE`` times the shuffle
+    partitions, so at most that many keys qualify and the result is small
+    enough to broadcast whatever the data size.  A hot key's pairs are spread
+    over n_salts tasks: rows of its larger side are dealt at random among them
+    (``split_left`` tells which side), rows of its smaller side are copied to
+    each.
+    """
+    def key_of(df: DataFrame) -> Column:
+        k = F.col(on)
+        return F.coalesce(k, F.lit(null_as)) if null_as is not None else k
+
+    lk = left.groupBy(key_of(left).alias("__k")).agg(F.count(F.lit(1)).alias("__nl"))
+    rk = right.groupBy(key_of(right).alias("__k")).agg(F.count(F.lit(1)).alias("__nr"))
+    sizes = lk.join(rk, "__k").withColumn("__pairs", F.col("__nl") * F.col("__nr"))
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.greatest(
+        sizes.agg(F.coalesce(F.sum("__pairs"), F.lit(0))).scalar() / F.lit(HOT_SHARE * parts),
+        F.lit(MIN_HOT_PAIRS),
+    )
+    return sizes.filter(F.col("__pairs") > share).select(
+        "__k",
+        F.least(F.ceil(F.col("__pairs") / share), F.greatest("__nl", "__nr")).cast("int").alias("__n"),
+        (F.col("__nl") >= F.col("__nr")).alias("__split_left"),
+    )
+
+
+def _with_salt(df: DataFrame, salts: DataFrame, on: str, null_as: str | None, split_side: bool) -> DataFrame:
+    """``df`` with ``__salt``: one random salt per row on a hot key's split side, every salt on its copied side."""
+    k = F.col(on)
+    key = F.coalesce(k, F.lit(null_as)) if null_as is not None else k
+    tagged = df.join(salts, key == F.col("__k"), "left")
+    split_here = F.col("__split_left") if split_side else ~F.col("__split_left")
+    choice = F.when(F.col("__n").isNull(), F.array(F.lit(0))).when(
+        split_here, F.array(F.floor(F.rand() * F.col("__n")).cast("int"))
+    ).otherwise(F.sequence(F.lit(0), F.col("__n") - 1))
+    return tagged.select(*[F.col(f"`{c}`") for c in df.columns], F.explode(choice).alias("__salt"))
+
+
 def bucketed_join(spark: SparkSession, left_table: str, right_table: str, on: str, suffix: str = "_right") -> DataFrame:
     """Join two catalog tables stored with the same bucketing on ``on``.
 
