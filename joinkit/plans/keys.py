@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinkit.operators import keystats, legacy_buckets, sketches
+from joinkit.operators.joins import hot_key_salts
 from joinkit.operators.keyed import tagged_union
 from joinkit.plans.relations import KEY, relations
 from joinkit.sources.tables import read_table
@@ -183,3 +184,23 @@ def approx_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_rows_per_key_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of rows per foobar value in R, to size buckets."""
     return sketches.rows_per_key_quantiles(read_table(spark, tables_dir, "rel_r"), KEY)
+
+
+def join_skew_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The foobar keys whose joined rows would swamp one task, and over how many tasks the join spreads each.
+
+    Columns: foobar, left_rows, right_rows, pairs, tasks (how many salted
+    tasks share the key's pairs) and split_side ('R' or 'S': the side whose
+    rows are dealt out; the other side's rows are copied to every task).
+    """
+    r, s = relations(spark, tables_dir)
+    salts = hot_key_salts(r, s, KEY)
+    sizes = keystats.join_size_by_key(r, s, KEY)
+    return sizes.join(salts, sizes[KEY] == salts["__k"]).select(
+        KEY,
+        "left_rows",
+        "right_rows",
+        "pairs",
+        F.col("__n").cast("bigint").alias("tasks"),
+        F.when(F.col("__split_left"), F.lit("R")).otherwise(F.lit("S")).alias("split_side"),
+    )
