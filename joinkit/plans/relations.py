@@ -3,7 +3,9 @@
 R has the columns id, rank, salary, fname, sname, married, foobar; S has the
 same seven names in the order married, sname, rank, fname, salary, id, foobar.
 Every field is text.  ``foobar`` is the usual join key and is heavily skewed:
-one value can hold a large share of R.
+one value can hold a large share of R.  Joins here split hot keys over
+several tasks (``equi_join(..., split_hot_keys=True)``), so neither a hot key
+on one side nor a hot many-to-many key pins one task.
 """
 
 from __future__ import annotations
@@ -117,7 +119,7 @@ _S_REST_RIGHT = (
 def equi_join_on_foobar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R joined to S on identical foobar text, one row per matching pair, hot key included."""
     r, s = relations(spark, tables_dir)
-    return equi_join(r, s, KEY)
+    return equi_join(r, s, KEY, split_hot_keys=True)
 
 
 EQUI_JOIN_ON_FOOBAR_SQL = f"""
@@ -129,7 +131,7 @@ FROM rel_r r JOIN rel_s s ON r.foobar = s.foobar
 def equi_join_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R joined to S on foobar with a NULL key read as the empty key, as in the original files."""
     r, s = relations(spark, tables_dir)
-    return equi_join(r, s, KEY, null_as="")
+    return equi_join(r, s, KEY, null_as="", split_hot_keys=True)
 
 
 EQUI_JOIN_NULL_SAFE_SQL = f"""
@@ -141,7 +143,7 @@ FROM rel_r r JOIN rel_s s ON coalesce(r.foobar, '') = coalesce(s.foobar, '')
 def equi_join_on_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R joined to S on identical id text; 007 does not match 7."""
     r, s = relations(spark, tables_dir)
-    return equi_join(r, s, "id")
+    return equi_join(r, s, "id", split_hot_keys=True)
 
 
 EQUI_JOIN_ON_ID_SQL = f"""
@@ -155,7 +157,7 @@ FROM rel_r r JOIN rel_s s ON r.id = s.id
 def self_join_on_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R joined with itself on id: every ordered pair of rows sharing an id, each row with itself."""
     r = read_table(spark, tables_dir, "rel_r")
-    return equi_join(r, r, "id")
+    return equi_join(r, r, "id", split_hot_keys=True)
 
 
 SELF_JOIN_ON_ID_SQL = """
@@ -169,7 +171,7 @@ FROM rel_r a JOIN rel_r b ON a.id = b.id
 def join_count_on_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The join-then-count on id, NULL fields read and written as empty text."""
     r, s = relations(spark, tables_dir)
-    return join_count(fill_empty(r), fill_empty(s), "id")
+    return join_count(fill_empty(r), fill_empty(s), "id", split_hot_keys=True)
 
 
 def _filled(table: str, cols: list[str]) -> str:
