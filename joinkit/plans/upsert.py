@@ -85,8 +85,13 @@ def counts_upsert_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFr
     sides = landed.file_sides(manifest).filter(F.col("side") == "R")
     sides = sides.withColumn("day", F.to_date("first_landed_at"))
     parsed = landed.parse_lines(landed.distinct_lines(lines)).filter("fits").join(sides.select("file_name", "day"), "file_name")
-    rows = parsed.select("file_name", "day", *landed.place_columns(parsed, landed.R_COLUMNS))
-    table = run_dir(spark, "counts_by_day")
+    work = run_dir(spark, "counts_by_day")
+    # Parse once; each day's merge then reads only its own partition.
+    parsed.select("file_name", "day", *landed.place_columns(parsed, landed.R_COLUMNS)).write.partitionBy("day").parquet(
+        f"{work}/landed_rows"
+    )
+    rows = spark.read.parquet(f"{work}/landed_rows")
+    table = f"{work}/table"
     days = [r.day for r in sides.select("day").distinct().orderBy("day").collect()]
     for day in days + days[-1:]:
         merge_counts(
