@@ -20,8 +20,8 @@ from joinkit.operators.keyed import key_by, tagged_union
 from joinkit.operators.partitioning import bucket_of_file, hash_partition, write_bucketed
 from joinkit.operators.ordering import sort_with_positions
 from joinkit.session import run_dir, unique_table_name
-from joinkit.sources.csv import count_lines, read_csv, read_split, write_counts, write_csv, write_split
-from joinkit.sources.tables import read_table
+from joinkit.sources.csv import read_csv, read_split, write_counts, write_csv, write_split
+from joinkit.sources.tables import read_table, store_parquet
 
 KEY = "foobar"
 
@@ -55,9 +55,7 @@ FROM rel_r GROUP BY ALL HAVING count(*) >= 2
 
 def distinct_rel_s(spark: SparkSession, tables_dir: str) -> DataFrame:
     """S without repeated rows, written as a table and read back."""
-    out = run_dir(spark, "distinct_rel_s")
-    read_table(spark, tables_dir, "rel_s").distinct().write.parquet(out)
-    return spark.read.parquet(out)
+    return store_parquet(read_table(spark, tables_dir, "rel_s").distinct(), run_dir(spark, "distinct_rel_s"))
 
 
 DISTINCT_REL_S_SQL = "SELECT DISTINCT married, sname, rank, fname, salary, id, foobar FROM rel_s"

@@ -16,7 +16,7 @@ from joinkit.operators.counts import row_counts
 from joinkit.plans.program import stage_complete
 from joinkit.session import run_dir
 from joinkit.sources import landed
-from joinkit.sources.tables import read_table
+from joinkit.sources.tables import read_table, store_parquet
 from joinkit.streaming.ingest import path_exists
 
 COUNT = "cnt"
@@ -87,10 +87,9 @@ def counts_upsert_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFr
     parsed = landed.parse_lines(landed.distinct_lines(lines)).filter("fits").join(sides.select("file_name", "day"), "file_name")
     work = run_dir(spark, "counts_by_day")
     # Parse once; each day's merge then reads only its own partition.
-    parsed.select("file_name", "day", *landed.place_columns(parsed, landed.R_COLUMNS)).write.partitionBy("day").parquet(
-        f"{work}/landed_rows"
+    rows = store_parquet(
+        parsed.select("file_name", "day", *landed.place_columns(parsed, landed.R_COLUMNS)), f"{work}/landed_rows", partition_by="day"
     )
-    rows = spark.read.parquet(f"{work}/landed_rows")
     table = f"{work}/table"
     days = [r.day for r in sides.select("day").distinct().orderBy("day").collect()]
     for day in days + days[-1:]:

@@ -1,10 +1,28 @@
-"""Stored input tables: one Parquet dataset per table name under a base folder."""
+"""Stored tables: input tables under a base folder, and intermediate tables written to cut lineage."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``{base_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def store_parquet(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored table.
+
+    Reading back cuts the lineage, so later stages start from the files and
+    a lost executor costs a re-read rather than a recomputation.  The schema
+    is given on read, so an empty result reads back as an empty table; a
+    partition column comes last, as Spark reads it.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    fields = [f for f in df.schema.fields if f.name != partition_by]
+    fields += [f for f in df.schema.fields if f.name == partition_by]
+    return df.sparkSession.read.schema(StructType(fields)).parquet(path)

@@ -29,7 +29,8 @@ def files_read_before(spark: SparkSession, ledger: str, batch_id: int) -> DataFr
     """File names recorded by earlier batches, or None before the first."""
     if not path_exists(spark, ledger):
         return None
-    return spark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).select("file_name")
+    stored = spark.read.schema("file_name string, batch_id bigint").parquet(ledger)
+    return stored.filter(F.col("batch_id") < batch_id).select("file_name")
 
 
 def keep_ingesting(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint: str) -> None:
