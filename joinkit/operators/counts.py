@@ -38,6 +38,7 @@ def join_count(
     null_as: str | None = None,
     strategy: str | None = None,
     split_hot_keys: bool = False,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join on ``on``, then one row per distinct joined row with its multiplicity.
 
@@ -61,7 +62,14 @@ def join_count(
     left_counted = left.groupBy(*left.columns).agg(F.count(F.lit(1)).alias(_LEFT_CNT))
     right_counted = right.groupBy(*right.columns).agg(F.count(F.lit(1)).alias(_RIGHT_CNT))
     joined = equi_join(
-        left_counted, right_counted, on, suffix=suffix, null_as=null_as, strategy=strategy, split_hot_keys=split_hot_keys
+        left_counted,
+        right_counted,
+        on,
+        suffix=suffix,
+        null_as=null_as,
+        strategy=strategy,
+        split_hot_keys=split_hot_keys,
+        hot_keys=hot_keys,
     )
     right_cnt_name = suffixed_names(left.columns + [_LEFT_CNT], right_rest + [_RIGHT_CNT], suffix)[-1]
     return joined.select(

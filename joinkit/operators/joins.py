@@ -40,6 +40,7 @@ def equi_join(
     null_as: str | None = None,
     strategy: str | None = None,
     split_hot_keys: bool = False,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` on the column ``on``, one row per matching pair.
 
@@ -53,6 +54,8 @@ def equi_join(
 
     ``split_hot_keys`` spreads the pairs of keys whose output would swamp one
     task over several tasks (see ``hot_key_salts``); the rows are the same.
+    ``hot_keys`` passes a salt table computed once for several joins of the
+    same relations; any salt counts give the same rows.
     """
     require_column(left, on, "left relation")
     require_column(right, on, "right relation")
@@ -65,8 +68,8 @@ def equi_join(
     if null_as is not None:
         lkey, rkey = F.coalesce(lkey, F.lit(null_as)), F.coalesce(rkey, F.lit(null_as))
     cond: Column = lkey.eqNullSafe(rkey) if null_safe else lkey == rkey
-    if split_hot_keys and strategy is None:
-        salts = F.broadcast(hot_key_salts(left, right, on, null_as))
+    if (split_hot_keys or hot_keys is not None) and strategy is None:
+        salts = F.broadcast(hot_keys if hot_keys is not None else hot_key_salts(left, right, on, null_as))
         lhs = _with_salt(left, salts, on, null_as, split_side=True).alias("__l")
         rhs = _with_salt(right, salts, on, null_as, split_side=False).alias("__r")
         cond = cond & (F.col("__l.__salt") == F.col("__r.__salt"))
