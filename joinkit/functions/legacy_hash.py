@@ -1,6 +1,6 @@
-"""The bucket numbers of the original MapReduce program, as a Column expression.
+"""The bucket numbers of the legacy MapReduce job, as a Column expression.
 
-The original program sends a key to reducer ``(hash & 0x7fffffff) % N``, where
+The legacy job sends a key to reducer ``(hash & 0x7fffffff) % N``, where
 the hash of a text key runs over its UTF-8 bytes, each read as a signed 8-bit
 value b: start with h = 1 and set h = 31 * h + b in 32-bit two's-complement
 arithmetic.  Reproducing it lets old and new buckets be lined up.
@@ -30,6 +30,6 @@ def legacy_hash(key: str | Column) -> Column:
 
 
 def legacy_bucket(key: str | Column, n: int | Column) -> Column:
-    """Bucket of a text key among ``n`` reducers, as the original program assigns it (int)."""
+    """Bucket of a text key among ``n`` reducers, as the legacy job assigns it (int)."""
     n_col = n if isinstance(n, Column) else F.lit(n)
     return (legacy_hash(key).bitwiseAND(F.lit(_SIGN_CLEAR)) % n_col.cast("bigint")).cast("int")

@@ -1,4 +1,4 @@
-"""Text forms of fields: the original program treats every field as text and NULL as empty."""
+"""Text forms of fields: the legacy job treats every field as text and NULL as empty."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Counts of identical rows, and the join-then-count of the original program."""
+"""Counts of identical rows, and the join-then-count of the legacy job."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Keyed rows: a relation as (join_key, payload), and two relations tagged and combined.
 
-This is the shape in which rows travel between the stages of the original
+This is the shape in which rows travel between the stages of the legacy
 program: the key text, and the whole row as one comma-joined text.  NULL is the
 empty text in both, and fields are joined without quoting.
 """
@@ -31,7 +31,7 @@ def tagged_union(left: DataFrame, right: DataFrame, on: str, sides: tuple[str, s
     """Rows of two relations of different schemas as one keyed collection.
 
     Left rows keep the key in their payload and right rows drop it, as the
-    original program does.  Each row carries its side; duplicates are kept.
+    legacy job does.  Each row carries its side; duplicates are kept.
     """
     require_column(left, on, "left relation")
     require_column(right, on, "right relation")

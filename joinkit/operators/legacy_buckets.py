@@ -1,6 +1,6 @@
-"""Bucket loads under the original program's hash partitioning.
+"""Bucket loads under the legacy job's hash partitioning.
 
-The original program sends every row to reducer ``bucket(key, N)`` (see
+The legacy job sends every row to reducer ``bucket(key, N)`` (see
 ``joinkit.functions.legacy_hash``).  These operators size that layout from
 per-key counts: which keys share a bucket, how loaded each bucket pair is,
 and how many buckets keep every pair within a memory budget.
@@ -29,8 +29,8 @@ def empty_key_counts(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     )
 
 
-def reference_bucket_numbers(left: DataFrame, right: DataFrame, on: str, n: int) -> DataFrame:
-    """Per distinct key: its bucket among ``n`` in the original layout, and its rows on each side."""
+def legacy_bucket_numbers(left: DataFrame, right: DataFrame, on: str, n: int) -> DataFrame:
+    """Per distinct key: its bucket among ``n`` in the legacy layout, and its rows on each side."""
     keys = empty_key_counts(left, right, on)
     return keys.select(F.col("key").alias(on), legacy_bucket("key", n).alias("bucket"), "left_rows", "right_rows")
 

@@ -139,20 +139,20 @@ FROM ({_KEY_SIZES_SQL}) GROUP BY 1 HAVING count(*) >= 2
 """
 
 
-def reference_bucket_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each foobar value's bucket in the original program's layout with 8 reducers."""
+def legacy_bucket_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each foobar value's bucket in the legacy job's layout with 8 reducers."""
     r, s = relations(spark, tables_dir)
-    return legacy_buckets.reference_bucket_numbers(r, s, KEY, LEGACY_REDUCERS)
+    return legacy_buckets.legacy_bucket_numbers(r, s, KEY, LEGACY_REDUCERS)
 
 
 def bucket_pair_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per original-layout bucket on each side, and the joined rows each bucket pair yields."""
+    """Rows per legacy-layout bucket on each side, and the joined rows each bucket pair yields."""
     r, s = relations(spark, tables_dir)
     return legacy_buckets.bucket_pair_sizes(r, s, KEY, LEGACY_REDUCERS)
 
 
 def min_bucket_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The smallest power-of-two bucket count at which every original-layout bucket pair fits the budget."""
+    """The smallest power-of-two bucket count at which every legacy-layout bucket pair fits the budget."""
     r, s = relations(spark, tables_dir)
     return legacy_buckets.min_bucket_count(r, s, KEY)
 

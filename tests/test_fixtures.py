@@ -114,7 +114,7 @@ def test_delimiters_in_data_stay_separate_groups(spark):
 
 
 def test_same_shape_tables(spark):
-    """The reference's sample layout: header ending in a comma, rows without; expected sizes per join column."""
+    """The legacy sample layout: header ending in a comma, rows without; expected sizes per join column."""
     base = local_dir(spark, "same_shape")
     r_lines = ["id,rank,salary,fname,sname,married,foobar,"]
     s_lines = ["married,sname,rank,fname,salary,id,foobar,"]

@@ -1,4 +1,4 @@
-"""The original program's bucket numbers, checked against a direct implementation of its hash."""
+"""The legacy job's bucket numbers, checked against a direct implementation of its hash."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from joinkit.plans import keys
 from tests.oracle import duck
 
 
-def reference_bucket(key: str, n: int) -> int:
+def direct_bucket(key: str, n: int) -> int:
     h = 1
     for b in key.encode("utf-8"):
         signed = b - 256 if b >= 128 else b
@@ -31,7 +31,7 @@ def test_documented_examples(spark):
 def test_bucket_matches_direct_hash(spark, keys_list, n):
     df = spark.createDataFrame([(k,) for k in keys_list], "k string")
     got = [r.b for r in df.select(legacy_bucket("k", n).alias("b")).collect()]
-    assert got == [reference_bucket(k, n) for k in keys_list]
+    assert got == [direct_bucket(k, n) for k in keys_list]
 
 
 def _key_loads(sf_dir):
@@ -47,14 +47,14 @@ def test_bucket_pair_sizes_and_numbers(spark, sf_dir):
     loads = _key_loads(sf_dir)
     per_bucket = defaultdict(lambda: [0, 0, 0])
     for k, (l, r) in loads.items():
-        b = per_bucket[reference_bucket(k, 8)]
+        b = per_bucket[direct_bucket(k, 8)]
         b[0] += l
         b[1] += r
         b[2] += l * r
     got = {r.bucket: (r.left_rows, r.right_rows, r.pairs) for r in keys.bucket_pair_sizes(spark, sf_dir).collect()}
     assert got == {b: tuple(per_bucket[b]) for b in range(8)}
-    numbers = {r.foobar: (r.bucket, r.left_rows, r.right_rows) for r in keys.reference_bucket_numbers(spark, sf_dir).collect()}
-    assert numbers == {k: (reference_bucket(k, 8), l, r) for k, (l, r) in loads.items()}
+    numbers = {r.foobar: (r.bucket, r.left_rows, r.right_rows) for r in keys.legacy_bucket_numbers(spark, sf_dir).collect()}
+    assert numbers == {k: (direct_bucket(k, 8), l, r) for k, (l, r) in loads.items()}
 
 
 def test_min_bucket_count(spark, sf_dir):
@@ -66,7 +66,7 @@ def test_min_bucket_count(spark, sf_dir):
         n = 1 << p
         per = defaultdict(int)
         for k, (l, r) in loads.items():
-            per[reference_bucket(k, n)] += l + r
+            per[direct_bucket(k, n)] += l + r
         if max(per.values()) <= budget:
             expected = (n, max(per.values()))
             break
