@@ -1,7 +1,7 @@
 """Keyed rows: a relation as (join_key, payload), and two relations tagged and combined.
 
 This is the shape in which rows travel between the stages of the legacy
-program: the key text, and the whole row as one comma-joined text.  NULL is the
+job: the key text, and the whole row as one comma-joined text.  NULL is the
 empty text in both, and fields are joined without quoting.
 """
 
