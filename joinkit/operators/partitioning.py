@@ -32,16 +32,23 @@ def write_bucketed(
     sort: bool = True,
     partition_by: str | None = None,
     mode: str = "overwrite",
+    cluster_files: int = 0,
 ) -> str:
     """Store ``df`` as a Parquet table of ``n`` buckets by ``on``, sorted by ``on`` in each bucket.
 
     The table is registered in the catalog under ``table`` with its files at
     ``path``; equal keys land in equally numbered buckets of every table
-    written with the same ``n`` and key type.  Each write task writes its own
-    file per bucket it holds, so a hot key does not concentrate the write in
-    one task.  Returns the table name.
+    written with the same ``n`` and key type.  By default each write task
+    writes its own file per bucket it holds, so a hot key does not concentrate
+    the write in one task, at the cost of up to tasks x ``n`` files.  With
+    ``cluster_files=k`` the rows are first hash-partitioned into k x ``n``
+    partitions by the same hash as the buckets, so every task writes exactly
+    one file of one bucket: k files per bucket, but a hot key's bucket is
+    written by one task.  Returns the table name.
     """
     require_column(df, on)
+    if cluster_files:
+        df = df.repartition(cluster_files * n, F.col(on))
     writer = df.write.mode(mode).format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every joinkit job wants: adaptive execution (runtime coalescing,
-# skew-join splitting and broadcast conversion by measured size), UTC time and
-# no web UI.
+# skew-join splitting and broadcast conversion by measured size), UTC time, no
+# web UI, and a state store that keeps large streaming state on disk.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (counts per distinct row, join buffers) off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -49,3 +49,16 @@ def test_bucketize_inputs(spark, sf_dir):
         per_file[r.f].append(_utf8(r.join_key))
     assert all(keys == sorted(keys) for keys in per_file.values())
     assert {r.f.split("side=")[1][0] for r in rows} == {"R", "S"}
+
+
+def test_clustered_bucket_files_hold_one_bucket_each(spark, sf_dir):
+    from joinkit.operators.partitioning import bucket_of_file, write_bucketed
+    from joinkit.session import run_dir, unique_table_name
+
+    table = write_bucketed(
+        read_table(spark, sf_dir, "rel_r"), unique_table_name("clustered"), "foobar", 4, run_dir(spark, "clustered"), cluster_files=2
+    )
+    stored = spark.table(table).select(F.input_file_name().alias("f"), bucket_of_file().alias("b"), "foobar")
+    files = stored.groupBy("f").agg(F.countDistinct("b").alias("nb")).collect()
+    assert len(files) <= 8 and all(r.nb == 1 for r in files)
+    assert stored.groupBy("foobar").agg(F.countDistinct("b").alias("nb")).filter("nb > 1").count() == 0
