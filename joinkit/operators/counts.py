@@ -70,6 +70,7 @@ def join_count(
         strategy=strategy,
         split_hot_keys=split_hot_keys,
         hot_keys=hot_keys,
+        distinct_rows=True,
     )
     right_cnt_name = suffixed_names(left.columns + [_LEFT_CNT], right_rest + [_RIGHT_CNT], suffix)[-1]
     return joined.select(

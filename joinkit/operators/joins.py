@@ -41,6 +41,7 @@ def equi_join(
     strategy: str | None = None,
     split_hot_keys: bool = False,
     hot_keys: DataFrame | None = None,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` on the column ``on``, one row per matching pair.
 
@@ -55,7 +56,11 @@ def equi_join(
     ``split_hot_keys`` spreads the pairs of keys whose output would swamp one
     task over several tasks (see ``hot_key_salts``); the rows are the same.
     ``hot_keys`` passes a salt table computed once for several joins of the
-    same relations; any salt counts give the same rows.
+    same relations; any salt counts give the same rows.  A row's salt must be
+    the same if its task is rerun after a lost executor: with
+    ``distinct_rows`` (no side holds a row twice) it is a hash of the row;
+    otherwise a seeded random number, which repeats exactly when the rows
+    come straight from a scan, as they do for stored relations.
     """
     require_column(left, on, "left relation")
     require_column(right, on, "right relation")
@@ -70,8 +75,8 @@ def equi_join(
     cond: Column = lkey.eqNullSafe(rkey) if null_safe else lkey == rkey
     if (split_hot_keys or hot_keys is not None) and strategy is None:
         salts = F.broadcast(hot_keys if hot_keys is not None else hot_key_salts(left, right, on, null_as))
-        lhs = _with_salt(left, salts, on, null_as, split_side=True).alias("__l")
-        rhs = _with_salt(right, salts, on, null_as, split_side=False).alias("__r")
+        lhs = _with_salt(left, salts, on, null_as, split_side=True, by_content=distinct_rows).alias("__l")
+        rhs = _with_salt(right, salts, on, null_as, split_side=False, by_content=distinct_rows).alias("__r")
         cond = cond & (F.col("__l.__salt") == F.col("__r.__salt"))
     if strategy is not None:
         rhs = rhs.hint(_STRATEGIES[strategy])
@@ -121,15 +126,25 @@ def hot_key_salts(left: DataFrame, right: DataFrame, on: str, null_as: str | Non
     )
 
 
-def _with_salt(df: DataFrame, salts: DataFrame, on: str, null_as: str | None, split_side: bool) -> DataFrame:
-    """``df`` with ``__salt``: one random salt per row on a hot key's split side, every salt on its copied side."""
+# Seed of the random salts: fixed, so a rerun task over the same rows deals them out the same way.
+SALT_SEED = 20240101
+
+
+def _with_salt(
+    df: DataFrame, salts: DataFrame, on: str, null_as: str | None, split_side: bool, by_content: bool = False
+) -> DataFrame:
+    """``df`` with ``__salt``: one salt per row on a hot key's split side, every salt on its copied side."""
     k = F.col(on)
     key = F.coalesce(k, F.lit(null_as)) if null_as is not None else k
     tagged = df.join(salts, key == F.col("__k"), "left")
     split_here = F.col("__split_left") if split_side else ~F.col("__split_left")
-    choice = F.when(F.col("__n").isNull(), F.array(F.lit(0))).when(
-        split_here, F.array(F.floor(F.rand() * F.col("__n")).cast("int"))
-    ).otherwise(F.sequence(F.lit(0), F.col("__n") - 1))
+    if by_content:
+        dealt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("__n").cast("bigint")).cast("int")
+    else:
+        dealt = F.floor(F.rand(SALT_SEED) * F.col("__n")).cast("int")
+    choice = F.when(F.col("__n").isNull(), F.array(F.lit(0))).when(split_here, F.array(dealt)).otherwise(
+        F.sequence(F.lit(0), F.col("__n") - 1)
+    )
     return tagged.select(*[F.col(f"`{c}`") for c in df.columns], F.explode(choice).alias("__salt"))
 
 
