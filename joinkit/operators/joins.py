@@ -148,13 +148,37 @@ def _with_salt(
     return tagged.select(*[F.col(f"`{c}`") for c in df.columns], F.explode(choice).alias("__salt"))
 
 
-def bucketed_join(spark: SparkSession, left_table: str, right_table: str, on: str, suffix: str = "_right") -> DataFrame:
+def bucketed_join(
+    spark: SparkSession,
+    left_table: str,
+    right_table: str,
+    on: str,
+    suffix: str = "_right",
+    split_hot_keys: bool = False,
+) -> DataFrame:
     """Join two catalog tables stored with the same bucketing on ``on``.
 
     Both tables are read with ``spark.table`` so that their bucket metadata
     reaches the planner, and the join is pinned to a sort-merge join: it reads
     bucket i of each side together and exchanges neither side, whatever the
     tables' sizes.
+
+    A bucket cannot be split, so a key holding a large share of the rows makes
+    its bucket's task that large.  With ``split_hot_keys`` such keys (see
+    ``hot_key_salts``) are taken out of both tables by a broadcast anti-join,
+    which keeps the bucket layout, so the other keys still join bucket by
+    bucket without an exchange; only the hot keys' rows are shuffled, through
+    the salted join, and the two results are concatenated.
     """
     left, right = spark.table(left_table), spark.table(right_table)
-    return equi_join(left, right, on, suffix=suffix, strategy="merge")
+    if not split_hot_keys:
+        return equi_join(left, right, on, suffix=suffix, strategy="merge")
+    salts = hot_key_salts(left, right, on)
+    hot = F.broadcast(salts.select(F.col("__k").alias(on)))
+    cold = equi_join(
+        left.join(hot, on, "left_anti"), right.join(hot, on, "left_anti"), on, suffix=suffix, strategy="merge"
+    )
+    warm = equi_join(
+        left.join(hot, on, "left_semi"), right.join(hot, on, "left_semi"), on, suffix=suffix, hot_keys=salts
+    )
+    return cold.unionByName(warm)

@@ -50,3 +50,35 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     assert "ReadSchema: struct<foobar:string>" in plan
     plan = plan_of(equi_join(r.select("id", "foobar"), r.select("foobar", "rank"), "foobar"))
     assert "PushedFilters: [IsNotNull(foobar)]" in plan
+
+
+def test_bucketed_join_with_hot_keys_keeps_buckets_for_the_rest(spark):
+    from pyspark.sql import functions as F
+
+    from joinkit.operators import joins
+
+    base = run_dir(spark, "plan_hot_buckets")
+    # Made-up relations: key "h" is hot on both sides, the other keys are plain.
+    left = spark.range(4000).select(
+        F.when(F.col("id") < 3000, F.lit("h")).otherwise((F.col("id") % 50).cast("string")).alias("k"),
+        F.col("id").cast("string").alias("v"),
+    )
+    right = spark.range(300).select(
+        F.when(F.col("id") < 100, F.lit("h")).otherwise((F.col("id") % 50).cast("string")).alias("k"),
+        F.col("id").cast("string").alias("w"),
+    )
+    lt = write_bucketed(left, unique_table_name("hl"), "k", 4, f"{base}/l")
+    rt = write_bucketed(right, unique_table_name("hr"), "k", 4, f"{base}/r")
+    old_min = joins.MIN_HOT_PAIRS
+    joins.MIN_HOT_PAIRS = 1000
+    try:
+        split = bucketed_join(spark, lt, rt, "k", split_hot_keys=True)
+        plain = bucketed_join(spark, lt, rt, "k")
+        from collections import Counter
+
+        assert Counter(tuple(r) for r in split.collect()) == Counter(tuple(r) for r in plain.collect())
+        assert split.count() == 3000 * 100 + plain.filter("k != 'h'").count()
+        cold_plan = plan_of(bucketed_join(spark, lt, rt, "k", split_hot_keys=True))
+        assert "SortMergeJoin" in cold_plan
+    finally:
+        joins.MIN_HOT_PAIRS = old_min
