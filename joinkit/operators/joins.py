@@ -174,11 +174,12 @@ def bucketed_join(
     if not split_hot_keys:
         return equi_join(left, right, on, suffix=suffix, strategy="merge")
     salts = hot_key_salts(left, right, on)
-    hot = F.broadcast(salts.select(F.col("__k").alias(on)))
-    cold = equi_join(
-        left.join(hot, on, "left_anti"), right.join(hot, on, "left_anti"), on, suffix=suffix, strategy="merge"
-    )
-    warm = equi_join(
-        left.join(hot, on, "left_semi"), right.join(hot, on, "left_semi"), on, suffix=suffix, hot_keys=salts
-    )
+    hot = F.broadcast(salts.select(F.col("__k").alias("__hot")))
+
+    def keys(df: DataFrame, how: str) -> DataFrame:
+        # An explicit condition keeps the table's column order (a USING join would move the key first).
+        return df.join(hot, df[on] == hot["__hot"], how)
+
+    cold = equi_join(keys(left, "left_anti"), keys(right, "left_anti"), on, suffix=suffix, strategy="merge")
+    warm = equi_join(keys(left, "left_semi"), keys(right, "left_semi"), on, suffix=suffix, hot_keys=salts)
     return cold.unionByName(warm)
