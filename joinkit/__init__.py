@@ -14,6 +14,7 @@ from joinkit.operators.counts import join_count, row_counts
 from joinkit.operators.joins import bucketed_join, equi_join
 from joinkit.operators.keyed import key_by, tagged_union
 from joinkit.operators.partitioning import hash_partition, write_bucketed
+from joinkit.plans.program import run_join_count
 from joinkit.sources.csv import read_csv, write_counts, write_csv, write_split
 
 __all__ = [
@@ -24,6 +25,7 @@ __all__ = [
     "key_by",
     "read_csv",
     "row_counts",
+    "run_join_count",
     "tagged_union",
     "write_bucketed",
     "write_counts",
