@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinkit.operators.counts import row_counts
-from joinkit.plans.program import stage_complete
 from joinkit.session import run_dir
 from joinkit.sources import landed
-from joinkit.sources.tables import read_table, store_parquet
-from joinkit.streaming.ingest import path_exists
+from joinkit.sources.tables import path_exists, read_table, stage_complete, store_parquet
 
 COUNT = "cnt"
 

@@ -15,16 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinkit.sources import landed
+from joinkit.sources.tables import path_exists
 from joinkit.streaming.sources import run_until_caught_up
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def files_read_before(spark: SparkSession, ledger: str, batch_id: int) -> DataFrame | None:
     """File names recorded by earlier batches, or None before the first."""
     if not path_exists(spark, ledger):

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from joinkit.operators.partitioning import hash_partition
 from joinkit.plans import program
-from joinkit.sources.tables import read_table
-from tests.oracle import duck, sql_rows
 from joinkit.plans.relations import TAGGED_UNION_SQL
+from joinkit.sources.tables import read_table
+from tests.oracle import sql_rows
 
 
 def _utf8(s):

@@ -6,7 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from joinkit.plans.program import run_join_count, stage_complete
+from joinkit.plans.program import run_join_count
+from joinkit.sources.tables import stage_complete
 from joinkit.session import run_dir
 
 
