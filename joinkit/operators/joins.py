@@ -5,7 +5,8 @@ key.  Right names that clash with a left name get a suffix until unique.  The
 join is declared with ``DataFrame.join`` so Catalyst picks the strategy: a
 broadcast hash join when adaptive execution measures one side under the
 broadcast threshold, otherwise a sort-merge join whose skewed partitions
-adaptive execution splits at run time.
+adaptive execution splits at run time.  Keys whose output alone would swamp a
+task, which partition sizes do not reveal, are split by salting on request.
 """
 
 from __future__ import annotations
