@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joinkit.functions.time import utc_date
 from joinkit.operators.counts import row_counts
 from joinkit.session import run_dir
 from joinkit.sources import landed
@@ -81,7 +82,7 @@ def counts_upsert_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFr
     lines = read_table(spark, tables_dir, "csv_lines")
     manifest = read_table(spark, tables_dir, "csv_files")
     sides = landed.file_sides(manifest).filter(F.col("side") == "R")
-    sides = sides.withColumn("day", F.to_date("first_landed_at"))
+    sides = sides.withColumn("day", utc_date("first_landed_at"))
     parsed = landed.parse_lines(landed.distinct_lines(lines)).filter("fits").join(sides.select("file_name", "day"), "file_name")
     work = run_dir(spark, "counts_by_day")
     # Parse once; each day's merge then reads only its own partition.

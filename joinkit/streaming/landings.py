@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joinkit.functions.time import utc_date
 from joinkit.streaming.sources import run_until_caught_up
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -26,7 +27,7 @@ def keep_landing_counts(landings: DataFrame, out_dir: str, checkpoint: str) -> N
     """Count landings, late landings and distinct files per snapshot day until caught up."""
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date("snapshot_at").alias("snapshot_day")
+        day = utc_date("snapshot_at").alias("snapshot_day")
         batch.groupBy(day).agg(
             F.count(F.lit(1)).alias("landings"), F.count(F.when(is_late(), F.lit(1))).alias("late_landings")
         ).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
