@@ -76,8 +76,13 @@ def equi_join(
     cond: Column = lkey.eqNullSafe(rkey) if null_safe else lkey == rkey
     if (split_hot_keys or hot_keys is not None) and strategy is None:
         salts = F.broadcast(hot_keys if hot_keys is not None else hot_key_salts(left, right, on, null_as))
-        lhs = _with_salt(left, salts, on, null_as, split_side=True, by_content=distinct_rows).alias("__l")
-        rhs = _with_salt(right, salts, on, null_as, split_side=False, by_content=distinct_rows).alias("__r")
+        # Partitioned explicitly by (key, salt): adaptive execution sizes a shuffle by its input, which would
+        # merge the salted partitions back into a few tasks when the join's output far exceeds its input.
+        parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted_l = _with_salt(left, salts, on, null_as, split_side=True, by_content=distinct_rows)
+        salted_r = _with_salt(right, salts, on, null_as, split_side=False, by_content=distinct_rows)
+        lhs = salted_l.repartition(parts, _key_expr(on, null_as), F.col("__salt")).alias("__l")
+        rhs = salted_r.repartition(parts, _key_expr(on, null_as), F.col("__salt")).alias("__r")
         cond = cond & (F.col("__l.__salt") == F.col("__r.__salt"))
     if strategy is not None:
         rhs = rhs.hint(_STRATEGIES[strategy])
@@ -127,6 +132,11 @@ def hot_key_salts(left: DataFrame, right: DataFrame, on: str, null_as: str | Non
     )
 
 
+def _key_expr(on: str, null_as: str | None) -> Column:
+    k = F.col(f"`{on}`")
+    return F.coalesce(k, F.lit(null_as)) if null_as is not None else k
+
+
 # Seed of the random salts: fixed, so a rerun task over the same rows deals them out the same way.
 SALT_SEED = 20240101
 
