@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Parse every CSV field even when a query needs few, so FAILFAST still rejects ragged rows.
+    "spark.sql.csv.parser.columnPruning.enabled": "false",
     # Streaming state (counts per distinct row, join buffers) off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -189,3 +189,11 @@ def test_text_order(spark):
 
     df = spark.createDataFrame([("2",), ("10",), ("1",)], "k string")
     assert [r.k for r in hash_partition(df, "k", 1).collect()] == ["1", "10", "2"]
+
+
+def test_ragged_row_fails_even_when_one_column_is_read(spark):
+    base = local_dir(spark, "ragged_pruned")
+    # A row one field short of its header, made up for the test.
+    path = write_text(f"{base}/t.csv", "a,b,c\n1,2,3\n4,5\n")
+    with pytest.raises(Exception):
+        read_csv(spark, path).select("a").collect()
