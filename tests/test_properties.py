@@ -50,3 +50,36 @@ def test_bucket_count_does_not_change_the_join(spark, left_rows, right_rows, n):
     rt = write_bucketed(right, unique_table_name("r"), "k", n, f"{base}/r")
     plain = Counter(tuple(r) for r in equi_join(left, right, "k").collect())
     assert Counter(tuple(r) for r in bucketed_join(spark, lt, rt, "k").collect()) == plain
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.sampled_from(["h", "h", "h", "a", "b", "c", "d"]), min_size=1, max_size=300), st.integers(1, 40))
+def test_hot_key_table_stays_within_its_broadcast_bound(spark, left_keys, right_copies):
+    from joinkit.operators import joins
+
+    left = spark.createDataFrame([(k, str(i)) for i, k in enumerate(left_keys)], "k string, v string")
+    right = spark.createDataFrame([(k, str(i)) for k in "habcd" for i in range(right_copies)], "k string, w string")
+    old = joins.MIN_HOT_PAIRS
+    joins.MIN_HOT_PAIRS = 1
+    try:
+        salts = joins.hot_key_salts(left, right, "k").collect()
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert len(salts) <= joins.HOT_SHARE * parts
+        table = spark.createDataFrame(salts, "__k string, __n int, __split_left boolean")
+        got = Counter(tuple(r) for r in equi_join(left, right, "k", hot_keys=table).collect())
+        assert got == Counter(tuple(r) for r in equi_join(left, right, "k").collect())
+    finally:
+        joins.MIN_HOT_PAIRS = old
+
+
+def test_input_order_does_not_change_results(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from joinkit.sources.tables import read_table
+
+    r, s = read_table(spark, small_dir, "rel_r"), read_table(spark, small_dir, "rel_s")
+    shuffled_r = r.orderBy(F.rand(3)).repartition(5)
+    shuffled_s = s.orderBy(F.rand(4)).repartition(3)
+    a = Counter(tuple(x) for x in join_count(r, s, "foobar", split_hot_keys=True).collect())
+    b = Counter(tuple(x) for x in join_count(shuffled_r, shuffled_s, "foobar").collect())
+    assert a == b
