@@ -92,6 +92,10 @@ class RangeHasher:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._back[starts])
 
+    def every(self, width: int) -> np.ndarray:
+        """The hashes of all ranges of ``width`` bytes, by start."""
+        return mix((self._sums[width:] - self._sums[:-width]) * self._back[: max(0, len(self._sums) - width)])
+
 
 class Words:
     """The words of a slice of texts.
