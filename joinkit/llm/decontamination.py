@@ -264,7 +264,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the words that belong to an occurrence of a test item's window; the rest of each text stays as it is."""
-    found = find_contamination(docs, benchmark, window)
+    found, names = find_contamination(docs, benchmark, window), docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -277,9 +277,9 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WI
                         parts.append(raw[at : span["start"]])
                         at = span["stop"]
                     texts[i] = b"".join([*parts, raw[at:]]).decode()
-            yield pa.record_batch({n: pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in docs.columns})
+            yield pa.record_batch({n: pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names})
 
-    return found.select(*docs.columns, "byte_spans").mapInArrow(cut, docs.schema)
+    return found.select(*names, "byte_spans").mapInArrow(cut, docs.schema)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -213,21 +213,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(edge, [s["first"] for s in spans], 1)
             np.add.at(edge, [s["last"] + LENGTH for s in spans], -1)
             removed = np.cumsum(edge[:-1]) > 0
-            kept = text[~removed].tobytes()
+            runs = np.split(np.arange(len(text)), np.flatnonzero(removed[1:] != removed[:-1]) + 1)
+            kept = [text[run].tobytes() for run in runs if len(run) and not removed[run[0]]]
             out["n_removed"].append(int(removed.sum()))
-            out["n_spans"].append(int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum()))
-            out["kept"].append(kept)
-            out["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
+            out["n_spans"].append(len(runs) - len(kept))
+            # Each run by itself, so that halves of two characters never become one.
+            out["kept"].append("".join(run.decode("utf-8", "ignore") for run in kept))
+            out["kept_sha256"].append(hashlib.sha256(b"".join(kept)).hexdigest())
         yield pa.record_batch({"row_key": rows.column("row_key")} | {
-            n: pa.array(v, {"kept": pa.binary(), "kept_sha256": pa.string()}.get(n, pa.int64())) for n, v in out.items()
+            n: pa.array(v, {"kept": pa.string(), "kept_sha256": pa.string()}.get(n, pa.int64())) for n, v in out.items()
         })
 
 
 def cut_repeats(texts: DataFrame) -> DataFrame:
-    """For each ``row_key`` of ``texts`` that loses bytes: ``n_removed``, ``n_spans`` (removed runs), the bytes ``kept`` and their ``kept_sha256``."""
+    """For each ``row_key`` of ``texts`` that loses bytes: ``n_removed``, ``n_spans`` (removed runs), the text that is ``kept`` and the ``kept_sha256`` of its bytes."""
     spans, affected = find_repeats(texts)
     spans = spans.groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    return affected.join(spans, "row_key").mapInArrow(_cut, "row_key bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string")
+    return affected.join(spans, "row_key").mapInArrow(_cut, "row_key bigint, n_removed bigint, n_spans bigint, kept string, kept_sha256 string")
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -245,7 +247,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     keyed = with_row_key(docs)
     cut = cut_repeats(keyed.select("row_key", "text")).select("row_key", F.col("kept").alias("__kept"))
-    clean = F.when(F.col("__kept").isNull(), F.col("text")).otherwise(F.col("__kept").cast("string"))
+    clean = F.when(F.col("__kept").isNull(), F.col("text")).otherwise(F.col("__kept"))
     return keyed.join(cut, "row_key", "left").withColumn("text", clean).select(*docs.columns)
 
 
