@@ -4,14 +4,18 @@ Texts with equal shingle sets are one node.  To find the links between different
 sets, all shingles are put in many global orders; order ``i`` has the shingles of
 the ``i``-th part of the hash range first, and a set's prefix in that order is
 what it has of that part.  Two sets that are similar enough differ in at most
-``d`` shingles, so with ``d + AGREE`` orders they have equal prefixes in at least
-``AGREE`` of them.  Sets that share a prefix come together; only pairs whose
-prefixes agree in ``AGREE`` orders are compared in full.
+``d`` shingles, so of ``2d + 2`` orders at least ``d + 2`` give them equal prefixes.
+
+A set brings the ``d + 1`` prefixes with the most uncommon shingles into the join.
+That loses nothing: of the equal prefixes, the one with the most has at least
+``d + 1`` others below it on either side, so both sets bring it.  And prefixes of
+boilerplate alone, which unrelated texts have in common, mostly stay out.
 
 Sets that are connected by shared prefixes form a family.  Its sets are compared
-in blocks of bounded size, a task for each pair of blocks.  A block skips sets
-that its links already connect, so a large group of copies gives few links rather
-than all pairs, and yet every group comes out whole.
+in blocks of bounded size, a task for each pair of blocks; only pairs that agree
+in ``d + 2`` orders are compared in full.  A block skips sets that its links
+already connect, so a large group of copies gives few links rather than all pairs,
+and yet every group comes out whole.
 """
 
 from __future__ import annotations
@@ -31,8 +35,10 @@ from joinkit.llm.textscan import SPACED_WORDS, Words, mix, shingles, text_slices
 from joinkit.session import run_dir
 from joinkit.sources.tables import read_table, store_parquet
 
-#: Orders in which the prefixes of similar sets agree at least.
-AGREE = 3
+#: A shingle is common if it is in so many texts of a slice, and in such a share of them.
+COMMON_TEXTS, COMMON_SHARE = 5, 0.005
+#: Common shingles that are told to all tasks, the most frequent first.
+COMMON_SHINGLES = 100_000
 #: Shingles in a block of a family.
 BLOCK_SHINGLES = 1 << 20
 #: Set sizes are classed by powers of this; similar sets are in the same or in neighbouring classes.
@@ -52,11 +58,10 @@ class Similarity:
 
 
 @lru_cache(maxsize=None)
-def _orders(size_class: int, percent: int) -> int:
-    """Orders for pairs whose larger set is of this class; 0 if only equal sets are similar enough."""
+def _differ(size_class: int, percent: int) -> int:
+    """The most shingles by which similar sets differ, if the larger one is of this class."""
     largest = math.ceil(_CLASS_RATIO ** (size_class + 1)) - 1
-    differ = 2 * largest * (100 - percent) // (100 + percent)
-    return differ + AGREE if differ else 0
+    return 2 * largest * (100 - percent) // (100 + percent)
 
 
 def _size_class(n: int) -> int:
@@ -69,95 +74,125 @@ def _size_class(n: int) -> int:
 
 
 def _classes(n: int, percent: int) -> Iterator[int]:
-    """The classes in which a set of ``n`` shingles can have similar sets of its size or larger, or smaller ones."""
+    """The classes in which a set of ``n`` shingles can have similar sets that are not equal to it."""
     own = _size_class(n)
-    yield own
-    if 100 * n >= percent * math.ceil(_CLASS_RATIO ** (own + 1)):
+    if _differ(own, percent):
+        yield own
+    if _differ(own + 1, percent) and 100 * n >= percent * math.ceil(_CLASS_RATIO ** (own + 1)):
         yield own + 1
 
 
-def prefixes(tokens: np.ndarray, size_class: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A set's prefix in each order of a class as one hash, and how many shingles it has."""
-    n_orders = _orders(size_class, percent)
-    order = ((tokens >> np.uint64(32)) * np.uint64(n_orders)) >> np.uint64(32)
+def prefixes(tokens: np.ndarray, common: np.ndarray, size_class: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A set's prefix in each order of a class, as one hash, and the numbers of those that it brings into the join.
+
+    ``common`` marks the common shingles among ``tokens``.
+    """
+    differ = _differ(size_class, percent)
+    n_orders = 2 * differ + 2
+    order = (((tokens >> np.uint64(32)) * np.uint64(n_orders)) >> np.uint64(32)).astype(np.int64)
     sums = np.zeros(n_orders, np.uint64)
     np.add.at(sums, order, mix(tokens))
-    label = np.arange(n_orders, dtype=np.uint64) + np.uint64(size_class << 32)
-    return mix(sums + mix(label)), np.bincount(order.astype(np.int64), minlength=n_orders)
+    hashes = mix(sums + mix(np.arange(n_orders, dtype=np.uint64) + np.uint64(size_class << 32)))
+    uncommon, filled = np.bincount(order[~common], minlength=n_orders), np.bincount(order, minlength=n_orders)
+    return hashes, np.lexsort((hashes, filled, uncommon))[n_orders - differ - 1 :]
 
 
 def _set_id(tokens: np.ndarray) -> int:
     return int(mix(np.array([mix(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))], np.uint64)).view(np.int64)[0])
 
 
-def _describe(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Size, set id and prefixes of each text; of equal sets in a task only the first gets prefixes."""
+def _common(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Shingles that many texts of a slice have."""
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, ends in text_slices(batches):
+            words = Words(data, ends, SPACED_WORDS)
+            found, n = np.unique(np.concatenate(list(shingles(words.hashes(), words.bounds, like.words))), return_counts=True)
+            often = n >= max(COMMON_TEXTS, COMMON_SHARE * rows.num_rows)
+            yield pa.record_batch({"shingle": found[often].view(np.int64), "n": n[often].astype(np.int64)})
+
+    return common
+
+
+def common_shingles(texts: DataFrame, like: Similarity) -> np.ndarray:
+    """The shingles that most texts share, sorted.  They steer which prefixes are joined; the result never depends on them."""
+    counted = texts.select("text").mapInArrow(_common(like), "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return np.sort(np.array([r["shingle"] for r in counted.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect()], np.int64).view(np.uint64))
+
+
+def _among(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
+    if not len(known):
+        return np.zeros(len(tokens), bool)
+    return known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens
+
+
+def _describe(like: Similarity, common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Size, set id and joined prefixes of each text; of equal sets in a task only the first gets prefixes."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for rows, data, ends in text_slices(batches):
             words = Words(data, ends, SPACED_WORDS)
-            sizes, ids, keys = [], [], []
+            sizes, ids, keys = [], [], [np.zeros(0, np.uint64)]
+            n_keys = []
             for tokens in shingles(words.hashes(), words.bounds, like.words):
-                own = []
-                set_id = _set_id(tokens) if len(tokens) else None
+                set_id, held = _set_id(tokens) if len(tokens) else None, 0
                 if set_id is not None and set_id not in seen:
                     seen.add(set_id)
+                    marked = _among(tokens, common.value)
                     for size_class in _classes(len(tokens), like.percent):
-                        n_orders = _orders(size_class, like.percent)
-                        if n_orders:
-                            hashes, filled = prefixes(tokens, size_class, like.percent)
-                            # Empty prefixes say nothing, unless so many are empty that no others need to agree.
-                            own.append(hashes[filled > 0] if (filled == 0).sum() < AGREE else hashes)
+                        hashes, joined = prefixes(tokens, marked, size_class, like.percent)
+                        keys.append(hashes[joined])
+                        held += len(joined)
                 sizes.append(len(tokens))
                 ids.append(set_id)
-                keys.append(np.concatenate(own).view(np.int64) if own else np.zeros(0, np.int64))
+                n_keys.append(held)
             yield pa.record_batch({
                 "doc_id": rows.column("doc_id"), "row_key": rows.column("row_key"),
                 "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(ids, pa.int64()),
-                "prefixes": pa.ListArray.from_arrays(
-                    np.cumsum([0, *map(len, keys)], dtype=np.int32), pa.array(np.concatenate(keys) if keys else [], pa.int64())
-                ),
+                "prefixes": pa.ListArray.from_arrays(np.cumsum([0, *n_keys], dtype=np.int32), np.concatenate(keys).view(np.int64)),
             })
 
     return describe
 
 
-def linked_sets(sets: list[np.ndarray], sides: np.ndarray, like: Similarity) -> np.ndarray:
+def linked_sets(sets: list[np.ndarray], sides: np.ndarray, like: Similarity, common: np.ndarray) -> np.ndarray:
     """For each set the number of the first one that its links reach.
 
     With two ``sides`` (0 and 1) only pairs across them are compared; with one, all pairs.
     """
-    n = len(sets)
-    group = np.arange(n)
+    group = np.arange(len(sets))
     sizes = np.array([len(s) for s in sets])
     flat, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     members = np.split(numbers, np.cumsum(sizes)[:-1])
+    is_common = _among(flat, common)
     two_sided = sides.min() != sides.max()
     by_class: dict[int, list[int]] = {}
     for i, size in enumerate(sizes.tolist()):
         for size_class in _classes(size, like.percent):
-            if _orders(size_class, like.percent):
-                by_class.setdefault(size_class, []).append(i)
+            by_class.setdefault(size_class, []).append(i)
     marked = np.zeros(len(flat), bool)
     for size_class, own in by_class.items():
-        if len(own) < 2:
-            continue
-        own = np.array(own)
-        agreeing = np.stack([prefixes(sets[i], size_class, like.percent)[0] for i in own])
-        for row in range(len(own) - 1):
-            i, others = own[row], own[row + 1 :]
-            open_ = group[others] != group[i]
-            if two_sided:
-                open_ &= sides[others] != sides[i]
-            low, high = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-            rows = np.flatnonzero(open_ & (100 * low >= like.percent * high))
-            agree = (agreeing[row + 1 + rows] == agreeing[row]).sum(1)
-            rows, agree = rows[agree >= AGREE], agree[agree >= AGREE]
-            if not len(rows):
+        found = [prefixes(sets[i], is_common[members[i]], size_class, like.percent) for i in own]
+        own, hashes = np.array(own), np.stack([h for h, _ in found])
+        needed = hashes.shape[1] - _differ(size_class, like.percent)
+        # The rows that bring each prefix, for prefixes that several bring.
+        joined = np.stack([h[j] for h, j in found])
+        _, prefix, count = np.unique(joined, return_inverse=True, return_counts=True)
+        prefix = prefix.reshape(joined.shape)
+        rows_of = np.split(np.argsort(prefix.ravel(), kind="stable") // joined.shape[1], np.cumsum(count)[:-1])
+        for row, i in enumerate(own.tolist()):
+            near = [rows_of[p] for p in prefix[row][count[prefix[row]] > 1].tolist()]
+            if not near:
                 continue
+            rows = np.flatnonzero(np.bincount(np.concatenate(near), minlength=len(own))[row + 1 :]) + row + 1
+            others = own[rows]
+            low, high = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+            rows = rows[(group[others] != group[i]) & (100 * low >= like.percent * high) & ((sides[others] != sides[i]) | (not two_sided))]
+            agree = (hashes[rows] == hashes[row]).sum(1)
+            rows, agree = rows[agree >= needed], agree[agree >= needed]
             marked[members[i]] = True
-            for j in others[rows[np.argsort(-agree, kind="stable")]].tolist():
+            for j in own[rows[np.argsort(-agree, kind="stable")]].tolist():
                 if group[j] == group[i]:
                     continue
                 both = int(np.count_nonzero(marked[members[j]]))
@@ -168,7 +203,7 @@ def linked_sets(sets: list[np.ndarray], sides: np.ndarray, like: Similarity) ->
     return group
 
 
-def _compare(like: Similarity) -> Callable[[pa.Table], pa.Table]:
+def _compare(like: Similarity, common) -> Callable[[pa.Table], pa.Table]:
     """Links within each family of a pack; of two blocks of a large family, links between them."""
 
     def compare(pack: pa.Table) -> pa.Table:
@@ -183,7 +218,7 @@ def _compare(like: Similarity) -> Callable[[pa.Table], pa.Table]:
             families.setdefault(root, []).append(i)
         links = []
         for own in families.values():
-            group = linked_sets([sets[i] for i in own], sides[own], like)
+            group = linked_sets([sets[i] for i in own], sides[own], like, common.value)
             links += [(nodes[own[i]], nodes[own[g]]) for i, g in enumerate(group.tolist()) if i != g]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
@@ -207,8 +242,9 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
     """
     spark = docs.sparkSession
     texts = _row_key(docs.select("doc_id", "text"))
+    common = spark.sparkContext.broadcast(common_shingles(texts, like))
     described = store_parquet(
-        texts.mapInArrow(_describe(like), "doc_id bigint, row_key bigint, n_shingles bigint, set_id bigint, prefixes array<bigint>"),
+        texts.mapInArrow(_describe(like, common), "doc_id bigint, row_key bigint, n_shingles bigint, set_id bigint, prefixes array<bigint>"),
         run_dir(spark, "shingle-sets"),
     )
     nodes = described.filter("set_id IS NOT NULL").groupBy("set_id").agg(
@@ -220,7 +256,7 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
         .withColumn("least", F.min("set_id").over(by_prefix)).filter("least < set_id").select(F.col("set_id").alias("a"), F.col("least").alias("b"))
     )
     families = connected_components(shared)
-    links = connected_components(_links(texts, nodes, families, like))
+    links = connected_components(_links(texts, nodes, families, _compare(like, common)))
 
     grouped = nodes.join(links.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", F.coalesce("root", "set_id").alias("root"), "first")
     firsts = grouped.groupBy("root").agg(F.min("first").alias("first"))
@@ -232,7 +268,7 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
     )
 
 
-def _links(texts: DataFrame, nodes: DataFrame, families: DataFrame, like: Similarity) -> DataFrame:
+def _links(texts: DataFrame, nodes: DataFrame, families: DataFrame, compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar sets of each family."""
     spark = texts.sparkSession
     members = store_parquet(
@@ -253,7 +289,7 @@ def _links(texts: DataFrame, nodes: DataFrame, families: DataFrame, like: Simila
         )
     )
     texts = texts.select("row_key", "text").join(members.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return placed.join(texts, "row_key").groupBy("pack", "i", "j").applyInArrow(_compare(like), "a bigint, b bigint")
+    return placed.join(texts, "row_key").groupBy("pack", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def drop_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
