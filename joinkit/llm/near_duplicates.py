@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from joinkit.llm.bitmap import possible_matches
 from joinkit.llm.components import connected_components
 from joinkit.llm.textscan import SPACED_WORDS, Words, mix, shingles, text_slices
 from joinkit.session import run_dir
@@ -288,7 +289,7 @@ def _links(texts: DataFrame, nodes: DataFrame, families: DataFrame, compare: Cal
             F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).cast("int").alias("side"),
         )
     )
-    texts = texts.select("row_key", "text").join(members.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    texts = possible_matches(texts.select("row_key", "text"), members, "row_key").join(members.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
     return placed.join(texts, "row_key").groupBy("pack", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joinkit.llm.bitmap import possible_matches
 from joinkit.llm.textscan import RangeHasher, mix, text_slices
 from joinkit.session import run_dir
 from joinkit.sources.tables import read_table, store_parquet
@@ -189,9 +190,9 @@ def find_repeats(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.struct("head", "one.first", "one.last", (F.col("n") == 1).alias("alone"), F.ceil(F.col("n_ranges") / RANGES_PER_TASK).cast("int").alias("n_tasks")).alias("r"),
     )
     kind = "array<struct<head:bigint,first:int,last:int,alone:boolean,n_tasks:int>>"
-    needed = compared.groupBy("row_key").agg(F.collect_list("r").alias("ranges")).join(whole.select("row_key").distinct(), "row_key", "full")
+    needed = store_parquet(compared.groupBy("row_key").agg(F.collect_list("r").alias("ranges")).join(whole.select("row_key").distinct(), "row_key", "full"), f"{folder}/needed")
     affected = store_parquet(
-        texts.join(needed, "row_key").dropDuplicates(["row_key"]).select("row_key", "text", F.coalesce("ranges", F.array().cast(kind)).alias("ranges")),
+        possible_matches(texts, needed, "row_key").join(needed, "row_key").dropDuplicates(["row_key"]).select("row_key", "text", F.coalesce("ranges", F.array().cast(kind)).alias("ranges")),
         f"{folder}/texts",
     )
     covered = affected.filter(F.size("ranges") > 0).mapInArrow(
