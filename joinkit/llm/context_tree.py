@@ -30,8 +30,8 @@ from joinkit.sources.tables import read_table, store_parquet
 #: Bytes of context.
 DEPTH = 5
 #: Strings and words whose values tasks hold at once; larger models are applied in several passes.
-PASS_ENTRIES = 12_000_000
-_MERGE_AT = 4_000_000
+PASS_ENTRIES = 8_000_000
+_MERGE_AT = 1_500_000
 _END = 0
 _BITS = 8
 
@@ -228,11 +228,13 @@ class ValueTable:
     """Values by 64-bit key, looked up for many keys at once."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self._bits = max(1, len(keys).bit_length() + 1)
-        slots = self._slot(keys)
+        self._bits = max(1, len(keys).bit_length())
+        slots = self._slot(keys).astype(np.int32)
+        self._starts = np.zeros((1 << self._bits) + 1, np.int32)
+        np.cumsum(np.bincount(slots, minlength=1 << self._bits), out=self._starts[1:])
         order = np.argsort(slots, kind="stable")
-        self._keys, self._values = keys[order], values[order].astype(np.float32)
-        self._starts = np.searchsorted(slots[order], np.arange((1 << self._bits) + 1)).astype(np.int32)
+        del slots
+        self._keys, self._values = keys[order], values[order]
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (mix(keys) >> np.uint64(64 - self._bits)).astype(np.int64)
