@@ -23,7 +23,7 @@ _FIELD = r',("(?:[^"]|"")*+"?[^,]*+|[^,]*+)'
 def strip_cr(line: str | Column) -> Column:
     """The line without one trailing carriage return (CRLF files)."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, r"\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def header_names(line: str | Column) -> Column:
@@ -34,7 +34,7 @@ def header_names(line: str | Column) -> Column:
     comma) adds no column.  Other empty names are kept.
     """
     c = F.col(line) if isinstance(line, str) else line
-    text = F.regexp_replace(strip_cr(F.regexp_replace(c, "^" + BOM, "")), ",$", "")
+    text = F.regexp_replace(strip_cr(F.regexp_replace(c, "^" + BOM, "")), r",\z", "")
     # A header that is only "," or empty gives one empty name, as splitting does.
     return F.split(text, ",", -1)
 
@@ -48,8 +48,8 @@ def csv_raw_fields(line: str | Column) -> Column:
 def unquote(field: Column) -> Column:
     """The value of one field: outer quotes removed and doubled quotes undone."""
     quoted = field.startswith('"')
-    body = F.regexp_extract(field, r'^"((?:[^"]|"")*+)"?(.*)$', 1)
-    rest = F.regexp_extract(field, r'^"((?:[^"]|"")*+)"?(.*)$', 2)
+    body = F.regexp_extract(field, r'(?s)^"((?:[^"]|"")*+)"?(.*)\z', 1)
+    rest = F.regexp_extract(field, r'(?s)^"((?:[^"]|"")*+)"?(.*)\z', 2)
     return F.when(quoted, F.concat(F.regexp_replace(body, '""', '"'), rest)).otherwise(field)
 
 

@@ -134,7 +134,7 @@ def null_and_empty_keys(left: DataFrame, right: DataFrame, on: str, sides: tuple
         return df.agg(
             F.count(F.when(k.isNull(), F.lit(1))).alias("null_keys"),
             F.count(F.when(k == "", F.lit(1))).alias("empty_keys"),
-            F.count(F.when(k.rlike("^ +$"), F.lit(1))).alias("blank_keys"),
+            F.count(F.when(k.rlike(r"^ +\z"), F.lit(1))).alias("blank_keys"),
         ).select(F.lit(side).alias("side"), "null_keys", "empty_keys", "blank_keys")
 
     return side_counts(left, sides[0]).unionByName(side_counts(right, sides[1]))
@@ -143,7 +143,7 @@ def null_and_empty_keys(left: DataFrame, right: DataFrame, on: str, sides: tuple
 def normal_key(key: str | Column) -> Column:
     """A key without surrounding U+0020 spaces, then without leading '0's while more than one character remains."""
     c = F.col(key) if isinstance(key, str) else key
-    return F.regexp_replace(F.regexp_replace(c, "^ +| +$", ""), "(?s)^0+(?=.)", "")
+    return F.regexp_replace(F.regexp_replace(c, r"^ +| +\z", ""), "(?s)^0+(?=.)", "")
 
 
 def near_miss_keys(left: DataFrame, right: DataFrame, on: str) -> DataFrame:

@@ -211,7 +211,7 @@ def csv_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """S written as CSV with one header per file and read back unchanged (NULL as empty text)."""
     out = run_dir(spark, "csv_sink_roundtrip")
     write_csv(read_table(spark, tables_dir, "rel_s"), out)
-    return read_csv(spark, out)
+    return read_csv(spark, out, multi_line=True, check_headers=False)
 
 
 CSV_SINK_ROUNDTRIP_SQL = f"SELECT * FROM {_filled('rel_s', S_COLUMNS)}"
