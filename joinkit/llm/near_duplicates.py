@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from joinkit.llm.bitmap import possible_matches
+from joinkit.llm.bitmap import possible_matches, split_by_keys
 from joinkit.llm.components import connected_components
 from joinkit.llm.textscan import SPACED_WORDS, Words, mix, shingles, text_slices
 from joinkit.session import run_dir
@@ -41,7 +41,7 @@ COMMON_TEXTS, COMMON_SHARE = 5, 0.005
 #: Common shingles that are told to all tasks, the most frequent first.
 COMMON_SHINGLES = 100_000
 #: Shingles in a block of a family.
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 19
 #: Set sizes are classed by powers of this; similar sets are in the same or in neighbouring classes.
 _CLASS_RATIO = 1.5
 
@@ -295,10 +295,16 @@ def _links(texts: DataFrame, nodes: DataFrame, families: DataFrame, compare: Cal
 
 def drop_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates, the one with the smallest id; rows without words all stay."""
-    kept = near_duplicate_groups(docs, like).filter("keeper AND n_shingles > 0").select("row_key").distinct()
-    keyed = _row_key(docs)
-    wordless = F.coalesce(F.length(F.regexp_replace("text", "[ \\x09-\\x0D]+", "")), F.lit(0)) == 0
-    return keyed.filter(~wordless).join(kept, "row_key").dropDuplicates(["row_key"]).select(*docs.columns).union(docs.filter(wordless))
+    groups = near_duplicate_groups(docs, like).filter("n_shingles > 0")
+    # Rows that go, and those that repeat id and text, of which one stays; all others pass without a shuffle.
+    touched = store_parquet(
+        groups.groupBy("row_key").agg(F.bool_and("keeper").alias("stays"), F.count(F.lit(1)).alias("n")).filter("NOT stays OR n > 1").select("row_key", "stays"),
+        run_dir(docs.sparkSession, "touched"),
+    )
+    possible, others = split_by_keys(_row_key(docs), touched, "row_key")
+    possible = possible.join(touched, "row_key", "left")
+    once = possible.filter("stays").dropDuplicates(["row_key"])
+    return others.select(*docs.columns).union(possible.filter("stays IS NULL").select(*docs.columns)).union(once.select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinkit.llm.bitmap import possible_matches
+from joinkit.llm.bitmap import possible_matches, split_by_keys
 from joinkit.llm.textscan import RangeHasher, mix, text_slices
 from joinkit.session import run_dir
 from joinkit.sources.tables import read_table, store_parquet
@@ -248,8 +248,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     keyed = with_row_key(docs)
     cut = cut_repeats(keyed.select("row_key", "text")).select("row_key", F.col("kept").alias("__kept"))
-    clean = F.when(F.col("__kept").isNull(), F.col("text")).otherwise(F.col("__kept"))
-    return keyed.join(cut, "row_key", "left").withColumn("text", clean).select(*docs.columns)
+    cut = store_parquet(cut, run_dir(docs.sparkSession, "cut-texts"))
+    possible, others = split_by_keys(keyed, cut, "row_key")
+    clean = F.coalesce("__kept", "text")
+    changed = possible.join(cut, "row_key", "left").withColumn("text", clean)
+    return changed.select(*docs.columns).union(others.select(*docs.columns))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
