@@ -97,37 +97,37 @@ def equi_join(
     return joined.select(*left_cols, *right_cols)
 
 
-# A key is hot when it yields more than this share of a task's fair part of the join.
+# A key is hot when its load is more than this part of a task's fair share of the join.
 HOT_SHARE = 4
-# Keys yielding fewer pairs than this are never split: one task handles them easily.
-MIN_HOT_PAIRS = 100_000
 
 
 def hot_key_salts(left: DataFrame, right: DataFrame, on: str, null_as: str | None = None) -> DataFrame:
-    """(key, n_salts, split_left) for every key whose joined pairs exceed one task's share.
+    """(key, n_salts, split_left) for every key whose load exceeds one task's share.
 
-    The share is the join's total pairs over ``HOT_SHARE`` times the shuffle
+    A key's load is its rows on both sides plus the pairs they make, so a key
+    that fills one side without any partner on the other counts as well.  The
+    share is the join's total load over ``HOT_SHARE`` times the shuffle
     partitions, so at most that many keys qualify and the result is small
-    enough to broadcast whatever the data size.  A hot key's pairs are spread
+    enough to broadcast whatever the data size.  A hot key's load is spread
     over n_salts tasks: rows of its larger side are dealt at random among them
     (``split_left`` tells which side), rows of its smaller side are copied to
-    each.
+    each.  NULL keys, which only NULL-matching joins use, are a key like others.
     """
     def key_of(df: DataFrame) -> Column:
-        k = F.col(on)
+        k = F.col(f"`{on}`")
         return F.coalesce(k, F.lit(null_as)) if null_as is not None else k
 
-    lk = left.groupBy(key_of(left).alias("__k")).agg(F.count(F.lit(1)).alias("__nl"))
-    rk = right.groupBy(key_of(right).alias("__k")).agg(F.count(F.lit(1)).alias("__nr"))
-    sizes = lk.join(rk, "__k").withColumn("__pairs", F.col("__nl") * F.col("__nr"))
-    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.greatest(
-        sizes.agg(F.coalesce(F.sum("__pairs"), F.lit(0))).scalar() / F.lit(HOT_SHARE * parts),
-        F.lit(MIN_HOT_PAIRS),
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    rows = left.select(key_of(left).alias("__k"), one.alias("__l"), none.alias("__r")).union(
+        right.select(key_of(right).alias("__k"), none, one)
     )
-    return sizes.filter(F.col("__pairs") > share).select(
+    sizes = rows.groupBy("__k").agg(F.sum("__l").alias("__nl"), F.sum("__r").alias("__nr"))
+    sizes = sizes.withColumn("__load", F.col("__nl") + F.col("__nr") + F.col("__nl") * F.col("__nr"))
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = sizes.agg(F.coalesce(F.sum("__load"), F.lit(0))).scalar() / F.lit(HOT_SHARE * parts)
+    return sizes.filter(F.col("__load") > share).select(
         "__k",
-        F.least(F.ceil(F.col("__pairs") / share), F.greatest("__nl", "__nr")).cast("int").alias("__n"),
+        F.least(F.ceil(F.col("__load") / share), F.greatest("__nl", "__nr")).cast("int").alias("__n"),
         (F.col("__nl") >= F.col("__nr")).alias("__split_left"),
     )
 
@@ -147,7 +147,7 @@ def _with_salt(
     """``df`` with ``__salt``: one salt per row on a hot key's split side, every salt on its copied side."""
     k = F.col(on)
     key = F.coalesce(k, F.lit(null_as)) if null_as is not None else k
-    tagged = df.join(salts, key == F.col("__k"), "left")
+    tagged = df.join(salts, key.eqNullSafe(F.col("__k")), "left")
     split_here = F.col("__split_left") if split_side else ~F.col("__split_left")
     if by_content:
         dealt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("__n").cast("bigint")).cast("int")

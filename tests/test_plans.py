@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from joinkit import equi_join, join_count, key_by, write_bucketed
 from joinkit.operators.joins import bucketed_join
 from joinkit.session import run_dir, unique_table_name
@@ -55,8 +57,6 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
 def test_bucketed_join_with_hot_keys_keeps_buckets_for_the_rest(spark):
     from pyspark.sql import functions as F
 
-    from joinkit.operators import joins
-
     base = run_dir(spark, "plan_hot_buckets")
     # Made-up relations: key "h" is hot on both sides, the other keys are plain.
     left = spark.range(4000).select(
@@ -69,16 +69,25 @@ def test_bucketed_join_with_hot_keys_keeps_buckets_for_the_rest(spark):
     )
     lt = write_bucketed(left, unique_table_name("hl"), "k", 4, f"{base}/l")
     rt = write_bucketed(right, unique_table_name("hr"), "k", 4, f"{base}/r")
-    old_min = joins.MIN_HOT_PAIRS
-    joins.MIN_HOT_PAIRS = 1000
-    try:
-        split = bucketed_join(spark, lt, rt, "k", split_hot_keys=True)
-        plain = bucketed_join(spark, lt, rt, "k")
-        from collections import Counter
-
-        assert Counter(tuple(r) for r in split.collect()) == Counter(tuple(r) for r in plain.collect())
-        assert split.count() == 3000 * 100 + plain.filter("k != 'h'").count()
-        cold_plan = plan_of(bucketed_join(spark, lt, rt, "k", split_hot_keys=True))
-        assert "SortMergeJoin" in cold_plan
-    finally:
-        joins.MIN_HOT_PAIRS = old_min
+    split = bucketed_join(spark, lt, rt, "k", split_hot_keys=True)
+    plain = bucketed_join(spark, lt, rt, "k")
+    assert Counter(tuple(r) for r in split.collect()) == Counter(tuple(r) for r in plain.collect())
+    assert split.count() == 3000 * 100 + plain.filter("k != 'h'").count()
+    assert "SortMergeJoin" in plan_of(split)
+
+
+def test_no_task_gets_all_of_a_hot_key(spark):
+    """A key hot on both sides, and one that fills a side without any partner, are dealt over several tasks."""
+    from pyspark.sql import functions as F
+
+    from joinkit.operators.joins import _with_salt, hot_key_salts
+
+    # Made-up relations: "both" joins many rows to many, "alone" has no partner.
+    key = F.when(F.col("id") < 2000, "both").when(F.col("id") < 30_000, "alone").otherwise((F.col("id") % 97).cast("string"))
+    left = spark.range(40_000).select(key.alias("k"), "id")
+    right = spark.range(300).select(F.when(F.col("id") < 20, "both").otherwise((F.col("id") % 97).cast("string")).alias("k"), "id")
+    salts = hot_key_salts(left, right, "k")
+    assert {"both", "alone"} <= {r["__k"] for r in salts.collect()}
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _with_salt(left, salts, "k", None, split_side=True).groupBy("k", "__salt").count()
+    assert dealt.agg(F.max("count")).first()[0] < 2 * 40_000 / parts
