@@ -6,10 +6,12 @@ the ``i``-th part of the hash range first, and a set's prefix in that order is
 what it has of that part.  Two sets that are similar enough differ in at most
 ``d`` shingles, so of ``2d + 2`` orders at least ``d + 2`` give them equal prefixes.
 
-A set brings the ``d + 1`` prefixes with the most uncommon shingles into the join.
-That loses nothing: of the equal prefixes, the one with the most has at least
-``d + 1`` others below it on either side, so both sets bring it.  And prefixes of
-boilerplate alone, which unrelated texts have in common, mostly stay out.
+A set brings the ``d + q`` prefixes with the most uncommon shingles into the join.
+That loses nothing: the ``q`` highest of the equal prefixes have at most ``d``
+unequal ones above them on either side, so similar sets meet in at least ``q``
+prefixes that both bring.  Prefixes of boilerplate alone,
+which unrelated texts have in common, mostly stay out, and a set that meets others in
+fewer than ``q`` prefixes is dropped before any comparison.
 
 Sets that are connected by shared prefixes form a family.  Its sets are compared
 in blocks of bounded size, a task for each pair of blocks; only pairs that agree
@@ -65,6 +67,11 @@ def _differ(size_class: int, percent: int) -> int:
     return 2 * largest * (100 - percent) // (100 + percent)
 
 
+def _meetings(differ: int) -> int:
+    """Prefixes in which similar sets meet at least."""
+    return min(differ + 2, 3 + differ // 8)
+
+
 def _size_class(n: int) -> int:
     size_class = int(math.log(n) / math.log(_CLASS_RATIO))
     while math.ceil(_CLASS_RATIO ** (size_class + 1)) <= n:
@@ -95,7 +102,7 @@ def prefixes(tokens: np.ndarray, common: np.ndarray, size_class: int, percent: i
     np.add.at(sums, order, mix(tokens))
     hashes = mix(sums + mix(np.arange(n_orders, dtype=np.uint64) + np.uint64(size_class << 32)))
     uncommon, filled = np.bincount(order[~common], minlength=n_orders), np.bincount(order, minlength=n_orders)
-    return hashes, np.lexsort((hashes, filled, uncommon))[n_orders - differ - 1 :]
+    return hashes, np.lexsort((hashes, filled, uncommon))[n_orders - differ - _meetings(differ) :]
 
 
 def _set_id(tokens: np.ndarray) -> int:
@@ -135,7 +142,7 @@ def _describe(like: Similarity, common) -> Callable[[Iterator[pa.RecordBatch]],
         for rows, data, ends in text_slices(batches):
             words = Words(data, ends, SPACED_WORDS)
             sizes, ids, keys = [], [], [np.zeros(0, np.uint64)]
-            n_keys = []
+            n_keys, needed = [], []
             for tokens in shingles(words.hashes(), words.bounds, like.words):
                 set_id, held = _set_id(tokens) if len(tokens) else None, 0
                 if set_id is not None and set_id not in seen:
@@ -148,9 +155,10 @@ def _describe(like: Similarity, common) -> Callable[[Iterator[pa.RecordBatch]],
                 sizes.append(len(tokens))
                 ids.append(set_id)
                 n_keys.append(held)
+                needed.append(min((_meetings(_differ(c, like.percent)) for c in _classes(len(tokens), like.percent)), default=0) if len(tokens) else 0)
             yield pa.record_batch({
                 "doc_id": rows.column("doc_id"), "row_key": rows.column("row_key"),
-                "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(ids, pa.int64()),
+                "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(ids, pa.int64()), "needed": pa.array(needed, pa.int64()),
                 "prefixes": pa.ListArray.from_arrays(np.cumsum([0, *n_keys], dtype=np.int32), np.concatenate(keys).view(np.int64)),
             })
 
@@ -245,18 +253,25 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
     texts = _row_key(docs.select("doc_id", "text"))
     common = spark.sparkContext.broadcast(common_shingles(texts, like))
     described = store_parquet(
-        texts.mapInArrow(_describe(like, common), "doc_id bigint, row_key bigint, n_shingles bigint, set_id bigint, prefixes array<bigint>"),
+        texts.mapInArrow(_describe(like, common), "doc_id bigint, row_key bigint, n_shingles bigint, set_id bigint, needed bigint, prefixes array<bigint>"),
         run_dir(spark, "shingle-sets"),
     )
     nodes = described.filter("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"), F.max("n_shingles").alias("n_shingles")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"), F.max("n_shingles").alias("n_shingles"), F.max("needed").alias("needed")
     )
     by_prefix = Window.partitionBy("prefix").orderBy("set_id")
-    shared = (
+    meetings = store_parquet(
         described.select("set_id", F.explode("prefixes").alias("prefix"))
-        .withColumn("least", F.min("set_id").over(by_prefix)).filter("least < set_id").select(F.col("set_id").alias("a"), F.col("least").alias("b"))
+        .withColumn("before", F.lag("set_id").over(by_prefix)).withColumn("after", F.lead("set_id").over(by_prefix))
+        .filter("before != set_id OR after != set_id").select("set_id", "prefix").distinct(), run_dir(spark, "meetings")
+    )
+    candidates = (
+        meetings.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).join(nodes.select("set_id", "needed"), "set_id").filter("n >= needed").select("set_id")
+    )
+    families = connected_components(
+        meetings.join(candidates, "set_id").withColumn("least", F.min("set_id").over(by_prefix))
+        .filter("least < set_id").select(F.col("set_id").alias("a"), F.col("least").alias("b"))
     )
-    families = connected_components(shared)
     links = connected_components(_links(texts, nodes, families, _compare(like, common)))
 
     grouped = nodes.join(links.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", F.coalesce("root", "set_id").alias("root"), "first")
