@@ -8,7 +8,7 @@ head.  About one byte in eighty starts a sampled suffix.
 
 The index is a family of sorted suffix arrays.  A batch of texts becomes an array
 of its own, is merge-scanned against the arrays that exist, and then joins them;
-arrays of equal size are merged, so their number grows with the logarithm of the
+arrays of equal size are merged when the next batch comes, so their number grows with the logarithm of the
 number of batches.
 
 Suffixes with a common head stand for a range of strings each.  Where the whole
@@ -100,18 +100,15 @@ class SuffixArrays:
 
     def add(self, suffixes: DataFrame) -> DataFrame:
         """Add a batch; returns the heads (``head``) that repeat within it or that earlier batches have as well."""
+        while len(self._levels) > 1 and self._levels[-1][0] == self._levels[-2][0]:
+            (size, one), (_, other) = self._levels.pop(), self._levels.pop()
+            self._levels.append((2 * size, self._store(one.union(other).groupBy("head").agg(F.max("again").alias("again")))))
         own = self._store(suffixes.groupBy("head").agg((F.count(F.lit(1)) > 1).alias("again")))
         repeated = own.filter("again").select("head")
         for _, level in self._levels:
             repeated = repeated.union(own.join(level.select("head"), "head", "left_semi").select("head"))
-        repeated = store_parquet(repeated.distinct(), f"{self._folder}/repeated-{self._written}")
-        size = 1
-        while self._levels and self._levels[-1][0] == size:
-            _, equal = self._levels.pop()
-            own = self._store(own.union(equal).groupBy("head").agg(F.max("again").alias("again")))
-            size *= 2
-        self._levels.append((size, own))
-        return repeated
+        self._levels.append((1, own))
+        return store_parquet(repeated.distinct(), f"{self._folder}/repeated-{self._written}")
 
 
 _COVERED = {"head": pa.int64(), "row_key": pa.int64(), "first": pa.int32(), "alone": pa.bool_(), "n_tasks": pa.int32(), "bytes": pa.binary()}
