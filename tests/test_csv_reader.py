@@ -43,7 +43,7 @@ def test_malformed_lines_are_set_aside(spark):
 
 def test_command_line_sets_lines_aside_and_splits_raw(spark):
     base = folder(spark, r='k,v\n1,"a\n2\n', s="k,w\n1,x\n")
-    assert main([f"{base}/r.csv", f"{base}/s.csv", "k", "200000", "--out", f"{base}/out", "--raw", "--set-aside", "--no-resume"]) == 0
+    assert main([f"{base}/r.csv", f"{base}/s.csv", "k", "4", "--out", f"{base}/out", "--raw", "--set-aside", "--no-resume"]) == 0
     assert [r.value for r in spark.read.text(f"{base}/out/counts").collect()] == ['1,"a,x\t1']
     assert [r.value for r in spark.read.text(f"{base}/out/rejected/R").collect()] == ["2"]
 
