@@ -67,3 +67,12 @@ def raw_field_count(line: str | Column) -> Column:
     """How many fields the line holds when split on every comma, quotes ignored."""
     c = F.col(line) if isinstance(line, str) else line
     return (F.length(c) - F.length(F.regexp_replace(c, ",", "")) + 1).cast("int")
+
+
+def csv_line(fields: str | Column) -> Column:
+    """An array of values as one CSV line: quoted where a value is empty or holds a comma, quote or line break."""
+    def written(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'\A\z|[,"\r\n]'), quoted).otherwise(value)
+
+    return F.array_join(F.transform(fields, lambda f: written(F.coalesce(f, F.lit("")))), ",")

@@ -13,6 +13,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path``, and those above it, unless it exists."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def stage_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds the commit marker of a finished Spark write."""
     return path_exists(spark, f"{path}/_SUCCESS")
