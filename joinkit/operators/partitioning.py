@@ -38,10 +38,11 @@ def write_bucketed(
 
     The table is registered in the catalog under ``table`` with its files at
     ``path``; equal keys land in equally numbered buckets of every table
-    written with the same ``n`` and key type.  By default each write task
-    writes its own file per bucket it holds, so a hot key does not concentrate
-    the write in one task, at the cost of up to tasks x ``n`` files.  With
-    ``cluster_files=k`` the rows are first hash-partitioned into k x ``n``
+    written with the same ``n`` and key type.  Rows are dealt to the write tasks
+    in the order of bucket, key and a hash of the row, so a bucket's files follow
+    each other in key order, there are at most tasks + ``n`` of them (for each
+    value of ``partition_by``), and a hot key spreads over several tasks.  With
+    ``cluster_files=k`` the rows are instead hash-partitioned into k x ``n``
     partitions by the same hash as the buckets, so every task writes exactly
     one file of one bucket: k files per bucket, but a hot key's bucket is
     written by one task.  Returns the table name.
@@ -49,6 +50,12 @@ def write_bucketed(
     require_column(df, on)
     if cluster_files:
         df = df.repartition(cluster_files * n, F.col(on))
+    elif sort:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        order = [F.col(partition_by)] if partition_by else []
+        # The same hash that numbers the buckets of a bucketed table.
+        order += [F.pmod(F.hash(on), F.lit(n)), F.col(on), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])]
+        df = df.repartitionByRange(parts, *order)
     writer = df.write.mode(mode).format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -1,10 +1,9 @@
 """A counts table merged day by day as landed files arrive.
 
-The table lives in versioned folders ``v=N`` under its path, each holding the
-counts and the ledger of files counted so far.  Merging a day's files writes
-version N+1: the full outer join of version N with the day's counts, adding
-counts of rows that exist and inserting the others.  Files already in the
-ledger are skipped, so merging a day again leaves the table unchanged.
+Merging a day's files stores the day's own counts as one layer of the table
+(see ``joinkit.sources.layers``) and the files' names in a ledger; a row's count
+is the sum over the layers.  Files already in the ledger are skipped, so merging
+a day again leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -16,60 +15,47 @@ from joinkit.functions.time import utc_date
 from joinkit.operators.counts import row_counts
 from joinkit.session import run_dir
 from joinkit.sources import landed
-from joinkit.sources.tables import path_exists, read_table, stage_complete, store_parquet
+from joinkit.sources.layers import Merge, compact_layers, newest_complete, read_layers, write_layer
+from joinkit.sources.tables import read_table, store_parquet
 
 COUNT = "cnt"
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """The newest complete version number of the table, or None if it has none yet."""
-    if not path_exists(spark, table_dir):
-        return None
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v="):
-            v = int(name[2:])
-            if stage_complete(spark, f"{table_dir}/v={v}/counts") and stage_complete(spark, f"{table_dir}/v={v}/files"):
-                versions.append(v)
-    return max(versions) if versions else None
+    """The number of the last finished merge into the table, or None before the first."""
+    return newest_complete(spark, f"{table_dir}/files", "merge")
+
+
+def _summed_counts(columns: list[str]) -> Merge:
+    return lambda rows: rows.groupBy(*columns).agg(F.sum(COUNT).alias(COUNT))
+
+
+def merged_counts(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
+    """The table after its last finished merge: each distinct row once with its count."""
+    version = latest_version(spark, table_dir)
+    if version is None:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns) + f", {COUNT} bigint")
+    return read_layers(spark, f"{table_dir}/counts", _summed_counts(columns), version)
 
 
 def merge_counts(spark: SparkSession, table_dir: str, rows: DataFrame, files: DataFrame, columns: list[str]) -> int | None:
-    """Merge the counts of ``rows`` (from the landed ``files``) into the table; returns the new version.
+    """Merge the counts of ``rows`` (from the landed ``files``) into the table; returns the merge's number.
 
     Rows of files already in the ledger are left out; when nothing is new the
     table stays as it is and its current version is returned.
     """
     version = latest_version(spark, table_dir)
     if version is not None:
-        counted = spark.read.parquet(f"{table_dir}/v={version}/files")
+        counted = spark.read.parquet(f"{table_dir}/files").filter(F.col("merge") <= version)
         files = files.join(counted, "file_name", "left_anti")
         rows = rows.join(files.select("file_name"), "file_name", "left_semi")
     if files.limit(1).count() == 0:
         return version
-
-    day = row_counts(rows.select(*columns), "__new")
-    if version is None:
-        merged = day.select(*columns, F.col("__new").alias(COUNT))
-        ledger = files.select("file_name")
-    else:
-        old = spark.read.parquet(f"{table_dir}/v={version}/counts").alias("o")
-        cond = None
-        for c in columns:
-            term = F.col(f"o.`{c}`").eqNullSafe(F.col(f"d.`{c}`"))
-            cond = term if cond is None else cond & term
-        merged = old.join(day.alias("d"), cond, "full_outer").select(
-            *[F.coalesce(F.col(f"o.`{c}`"), F.col(f"d.`{c}`")).alias(c) for c in columns],
-            (F.coalesce(F.col(f"o.{COUNT}"), F.lit(0)) + F.coalesce(F.col("d.__new"), F.lit(0))).alias(COUNT),
-        )
-        ledger = spark.read.parquet(f"{table_dir}/v={version}/files").unionByName(files.select("file_name"))
     new = 0 if version is None else version + 1
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={new}/counts")
-    ledger.write.mode("overwrite").parquet(f"{table_dir}/v={new}/files")
+    write_layer(row_counts(rows.select(*columns), COUNT), f"{table_dir}/counts", new)
+    # The ledger comes last: without it the merge counts as not done, and the next one replaces its layer.
+    files.select("file_name").write.mode("overwrite").parquet(f"{table_dir}/files/merge={new}")
+    compact_layers(spark, f"{table_dir}/counts", _summed_counts(columns), new)
     return new
 
 
@@ -95,7 +81,4 @@ def counts_upsert_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFr
         merge_counts(
             spark, table, rows.filter(F.col("day") == day), sides.filter(F.col("day") == day).select("file_name"), landed.R_COLUMNS
         )
-    version = latest_version(spark, table)
-    if version is None:
-        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in landed.R_COLUMNS) + f", {COUNT} bigint")
-    return spark.read.parquet(f"{table}/v={version}/counts")
+    return merged_counts(spark, table, landed.R_COLUMNS)

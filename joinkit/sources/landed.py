@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinkit.functions.csvline import csv_fields, header_names, strip_cr
+from joinkit.sources.tables import store_parquet
 
 R_COLUMNS = ["id", "rank", "salary", "fname", "sname", "married", "foobar"]
 S_COLUMNS = ["married", "sname", "rank", "fname", "salary", "id", "foobar"]
@@ -84,15 +85,28 @@ def place_columns(parsed: DataFrame, columns: list[str]) -> list:
     return [field_by_name(c).alias(c) for c in columns]
 
 
-def ingest(lines: DataFrame, files: DataFrame, columns: list[str] = R_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """Landed files read into rows by header name, and the quarantined lines.
+def ingest(lines: DataFrame, files: DataFrame, path: str, columns: list[str] = R_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Read landed files into rows by header name and store them, misfit lines apart, at ``path``.
 
-    Returns (accepted, quarantined).  accepted: side, file_name, line_no and
-    ``columns`` placed by header name; other columns are dropped.
-    quarantined: side, file_name, line_no, n_fields, n_names, text.  Files
-    without a known side are not read.
+    Every line is parsed once; ``path`` gets one folder for accepted and one
+    for quarantined lines, each with a folder per side.  Returns both as stored.
+    accepted: side, file_name, line_no and ``columns`` placed by header name;
+    other columns are dropped.  quarantined: side, file_name, line_no,
+    n_fields, n_names, text.  Files without a known side are not read.
     """
     parsed = parse_lines(distinct_lines(lines)).join(file_sides(files).select("file_name", "side"), "file_name")
-    accepted = parsed.filter("fits").select("side", "file_name", "line_no", *place_columns(parsed, columns))
-    quarantined = parsed.filter(~F.col("fits")).select("side", "file_name", "line_no", "n_fields", "n_names", "text")
-    return accepted, quarantined
+    fits = F.col("fits")
+    rows = parsed.select(
+        F.when(fits, F.lit("accepted")).otherwise(F.lit("quarantined")).alias("state"),
+        "side",
+        "file_name",
+        "line_no",
+        *[F.when(fits, field_by_name(c)).alias(c) for c in columns],
+        "n_fields",
+        "n_names",
+        F.when(~fits, F.col("text")).alias("text"),
+    )
+    stored = store_parquet(rows, path, partition_by=["state", "side"])
+    accepted = stored.filter(F.col("state") == "accepted").select("side", "file_name", "line_no", *columns)
+    quarantined = stored.filter(F.col("state") == "quarantined")
+    return accepted, quarantined.select("side", "file_name", "line_no", "n_fields", "n_names", "text")

@@ -29,18 +29,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def store_parquet(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> DataFrame:
+def store_parquet(df: DataFrame, path: str, partition_by: str | list[str] | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored table.
 
     Reading back cuts the lineage, so later stages start from the files and
     a lost executor costs a re-read rather than a recomputation.  The schema
-    is given on read, so an empty result reads back as an empty table; a
-    partition column comes last, as Spark reads it.
+    is given on read, so an empty result reads back as an empty table;
+    partition columns come last, as Spark reads them.
     """
+    folders = [partition_by] if isinstance(partition_by, str) else partition_by or []
     writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
+    if folders:
+        writer = writer.partitionBy(*folders)
     writer.parquet(path)
-    fields = [f for f in df.schema.fields if f.name != partition_by]
-    fields += [f for f in df.schema.fields if f.name == partition_by]
+    fields = [f for f in df.schema.fields if f.name not in folders]
+    fields += [df.schema[name] for name in folders]
     return df.sparkSession.read.schema(StructType(fields)).parquet(path)

@@ -35,9 +35,7 @@ def keep_ingesting(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint:
         seen = files_read_before(spark, f"{out_dir}/ledger", batch_id)
         if seen is not None:
             batch = batch.join(seen, "file_name", "left_anti")
-        accepted, quarantined = landed.ingest(batch, files)
-        accepted.write.mode("overwrite").partitionBy("side").parquet(f"{out_dir}/relations/batch_id={batch_id}")
-        quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        landed.ingest(batch, files, f"{out_dir}/landed/batch_id={batch_id}")
         batch.select("file_name").distinct().write.mode("overwrite").parquet(f"{out_dir}/ledger/batch_id={batch_id}")
 
     run_until_caught_up(lines.writeStream.foreachBatch(ingest_batch), checkpoint)
@@ -45,4 +43,5 @@ def keep_ingesting(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint:
 
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """All rows appended so far: side, file_name, line_no and the seven fields."""
-    return spark.read.parquet(f"{out_dir}/relations").select("side", "file_name", "line_no", *landed.R_COLUMNS)
+    stored = spark.read.parquet(f"{out_dir}/landed").filter(F.col("state") == "accepted")
+    return stored.select("side", "file_name", "line_no", *landed.R_COLUMNS)

@@ -62,3 +62,20 @@ def test_clustered_bucket_files_hold_one_bucket_each(spark, sf_dir):
     files = stored.groupBy("f").agg(F.countDistinct("b").alias("nb")).collect()
     assert len(files) <= 8 and all(r.nb == 1 for r in files)
     assert stored.groupBy("foobar").agg(F.countDistinct("b").alias("nb")).filter("nb > 1").count() == 0
+
+
+def test_bucket_files_follow_in_key_order(spark, sf_dir):
+    from joinkit.operators.partitioning import bucket_of_file, write_bucketed
+    from joinkit.session import run_dir, unique_table_name
+
+    rows = read_table(spark, sf_dir, "rel_r").repartition(6)
+    table = write_bucketed(rows, unique_table_name("ordered"), "foobar", 16, run_dir(spark, "ordered"))
+    stored = spark.table(table).select(
+        bucket_of_file().alias("b"), F.input_file_name().alias("f"), F.monotonically_increasing_id().alias("i"), "foobar"
+    ).collect()
+    assert len(stored) == rows.count()
+    assert len({r.f for r in stored}) <= 16 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = defaultdict(list)
+    for r in sorted(stored, key=lambda r: (r.f, r.i)):
+        buckets[r.b].append((r.foobar is not None, _utf8(r.foobar)))
+    assert all(keys == sorted(keys) for keys in buckets.values())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from joinkit.plans.upsert import latest_version, merge_counts
+from joinkit.plans.upsert import latest_version, merge_counts, merged_counts
 from joinkit.session import run_dir
 
 COLS = ["a", "b"]
@@ -18,5 +18,5 @@ def test_merge_adds_inserts_and_ignores_counted_files(spark):
     assert merge_counts(spark, table, day2, files2, COLS) == 1
     assert merge_counts(spark, table, day2, files2, COLS) == 1
     assert latest_version(spark, table) == 1
-    got = {(r.a, r.b): r.cnt for r in spark.read.parquet(f"{table}/v=1/counts").collect()}
+    got = {(r.a, r.b): r.cnt for r in merged_counts(spark, table, COLS).collect()}
     assert got == {("x", "1"): 3, ("y", None): 1, ("z", ""): 1}
