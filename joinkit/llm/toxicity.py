@@ -94,17 +94,16 @@ class BlockMaxIndex:
         self._block = block
         n_blocks = -(-len(vectors) // block)
         self._bounds = np.zeros((n_terms, n_blocks), np.float32)
-        self._postings: list[dict[int, tuple[np.ndarray, np.ndarray]]] = []
+        self._postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for b in range(n_blocks):
-            own: dict[int, tuple[list[int], list[float]]] = {}
-            for i, (terms, counts) in enumerate(vectors[b * block : (b + 1) * block]):
-                for term, weight in zip(terms.tolist(), self.weigh(terms, counts).tolist()):
-                    examples, weights = own.setdefault(term, ([], []))
-                    examples.append(i)
-                    weights.append(weight)
-            self._postings.append({t: (np.array(e), np.array(w)) for t, (e, w) in own.items()})
-            for term, (_, weights) in own.items():
-                self._bounds[term, b] = np.nextafter(np.float32(max(weights)), np.float32(2))
+            own = vectors[b * block : (b + 1) * block]
+            terms = np.concatenate([np.zeros(0, int), *(t for t, _ in own)])
+            weights = np.concatenate([np.zeros(0), *(self.weigh(t, c) for t, c in own)])
+            examples = np.repeat(np.arange(len(own)), [len(t) for t, _ in own])
+            np.maximum.at(self._bounds[:, b], terms, np.nextafter(weights.astype(np.float32), np.float32(2)))
+            # Where each term's postings start, then the postings of all terms in a row.
+            order = np.argsort(terms, kind="stable")
+            self._postings.append((np.searchsorted(terms[order], np.arange(n_terms + 1)), examples[order], weights[order]))
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """TF-IDF weights scaled to length 1."""
@@ -120,12 +119,13 @@ class BlockMaxIndex:
             # A tie with the last neighbour may still come earlier in order; the margin covers rounding.
             if bounds[b] <= 0 or (len(best) == k and bounds[b] < cosines[-1] - 1e-6):
                 break
-            dots = np.zeros(self._block)
-            for term, weight in zip(terms.tolist(), query.tolist()):
-                if term in self._postings[b]:
-                    examples, weights = self._postings[b][term]
-                    dots[examples] += weight * weights
-            found = np.flatnonzero(dots > 0)
+            starts, examples, weights = self._postings[b]
+            sizes = starts[terms + 1] - starts[terms]
+            places = np.repeat(starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            dots = np.bincount(examples[places], np.repeat(query, sizes) * weights[places], self._block)
+            found = np.flatnonzero(dots > (max(0.0, cosines[-1] - 1e-6) if len(best) == k else 0.0))
+            if not len(found):
+                continue
             best, cosines = np.append(best, b * self._block + found), np.append(cosines, np.round(dots[found], 9))
             order = np.lexsort((best, -cosines))[:k]
             best, cosines = best[order], cosines[order]
