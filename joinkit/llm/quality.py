@@ -1,10 +1,15 @@
 """Quality rules: repetition and symbol counts, and how far a text's make-up strays from its language.
 
-A text is compared with reference histograms of every language in the
+A text is compared with reference histograms of its language, taken from the
 collection: the shares of character classes, and the shares of the language's
 most common words.  The distance is the Jensen-Shannon distance (base 2, so 0
-to 1).  A text is rejected when even the nearest language is too far on either
-histogram.  Short texts have noisy histograms, so they are not judged by them.
+to 1).  A text is rejected when it is too far on either histogram.  Short texts
+have noisy histograms, so they are not judged by them.
+
+A label that few documents carry is often wrong, and would make its documents
+their own measure.  Only languages with enough documents and words become
+references; texts of other languages, and those without a label, are kept if
+they fit any reference.
 """
 
 from __future__ import annotations
@@ -34,15 +39,18 @@ class QualityRules:
     max_repeat_percent: a larger share of words in repeated 3-word windows fails.
     min_judged_words: shorter texts are not compared with the language references.
     common_words: words in each language's reference.
+    min_reference_documents, min_reference_words: languages with less text get no reference.
     max_languages: number of references; languages with the most text come first.
     max_character_distance, max_word_distance: Jensen-Shannon distance to the
-    nearest language beyond which a text is rejected.
+    reference beyond which a text is rejected.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     min_judged_words: int = 50
     common_words: int = 40
+    min_reference_documents: int = 10
+    min_reference_words: int = 1000
     max_languages: int = 200
     max_character_distance: float = 0.3
     max_word_distance: float = 0.44
@@ -63,6 +71,8 @@ def _byte_classes() -> np.ndarray:
 
 
 _BYTE_CLASSES = _byte_classes()
+_CLASS_SIZES = [f"n{c}" for c in range(len(_CLASSES))]
+_SIZES = [*_CLASS_SIZES, "n_words", "n_documents"]
 
 
 def _class_counts(text: np.ndarray) -> np.ndarray:
@@ -70,15 +80,16 @@ def _class_counts(text: np.ndarray) -> np.ndarray:
 
 
 def _language_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and characters of each class by language, summed over the task."""
+    """Characters of each class, words, and documents with words by language, summed over the task."""
     totals: dict[str | None, np.ndarray] = {}
     for rows, data, ends in text_slices(batches):
         for i, lang in enumerate(rows.column("lang").to_pylist()):
             text = data[ends[i] : ends[i + 1]]
-            counts = np.append(_class_counts(text), len(text.tobytes().split()))
+            n_words = len(text.tobytes().split())
+            counts = np.append(_class_counts(text), [n_words, n_words > 0])
             totals[lang] = totals.get(lang, 0) + counts
     yield pa.record_batch({"lang": pa.array(list(totals), pa.string())} | {
-        f"n{c}": pa.array([int(t[c]) for t in totals.values()], pa.int64()) for c in range(len(_CLASSES) + 1)
+        name: pa.array([int(t[c]) for t in totals.values()], pa.int64()) for c, name in enumerate(_SIZES)
     })
 
 
@@ -88,7 +99,10 @@ class LanguageReferences:
     The last column of ``word_shares`` is the share of all other words.
     """
 
-    def __init__(self, class_counts: list[list[int]], word_counts: list[dict[str, int]], sizes: list[int], common_words: int):
+    def __init__(
+        self, languages: list[str | None], class_counts: list[list[int]], word_counts: list[dict[str, int]], sizes: list[int], common_words: int
+    ):
+        self.rows = {lang: slice(row, row + 1) for row, lang in enumerate(languages) if lang is not None}
         counts = np.array(class_counts, float).reshape(-1, len(_CLASSES))
         self.class_shares = counts / counts.sum(1, keepdims=True).clip(1)
         self.vocabulary = {w.encode(): i for i, w in enumerate(sorted({w for c in word_counts for w in c}))}
@@ -101,18 +115,23 @@ class LanguageReferences:
                 self.word_shares[row, column] = n / size
         self.word_shares[:, -1] = 1 - self.word_shares.sum(1)
 
-    def distances(self, text: np.ndarray, words: list[bytes]) -> tuple[float, float]:
-        """Jensen-Shannon distance to the nearest language by character classes and by common words."""
+    def judge(self, text: np.ndarray, words: list[bytes], lang: str | None, rules: QualityRules) -> tuple[bool, float, float]:
+        """Whether a text fits its language, and its distances by character classes and by common words.
+
+        A text whose language has no reference is held against all of them, and the one that it fits best counts.
+        """
+        rows = self.rows.get(lang, slice(None))
         classes = _class_counts(text)
         counts = np.zeros(len(self.vocabulary) + 1)
         for word, n in Counter(filter(self.vocabulary.__contains__, words)).items():
             counts[self.vocabulary[word]] = n
-        own = counts[self.places]
+        own = counts[self.places[rows]]
         shares = np.column_stack([own, len(words) - own.sum(1)]) / len(words)
-        return (
-            float(jensen_shannon_distance(classes / classes.sum(), self.class_shares).min()),
-            float(jensen_shannon_distance(shares, self.word_shares).min()),
-        )
+        by_class = jensen_shannon_distance(classes / classes.sum(), self.class_shares[rows])
+        by_word = jensen_shannon_distance(shares, self.word_shares[rows])
+        fits = (by_class <= rules.max_character_distance) & (by_word <= rules.max_word_distance)
+        best = np.lexsort((by_class + by_word, ~fits))[0]
+        return bool(fits[best]), float(by_class[best]), float(by_word[best])
 
 
 def jensen_shannon_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -127,16 +146,16 @@ def jensen_shannon_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> LanguageReferences:
-    """Histograms of each language (column ``lang``) over all texts.
+    """Histograms of each language (column ``lang``) with enough text, over all its texts.
 
     Spark counts every word and character; only the references, at most
     ``max_languages`` x (``common_words`` + classes) numbers, reach the driver.
     """
-    counts = [f"n{c}" for c in range(len(_CLASSES) + 1)]
+    enough = (F.col("n_words") >= max(1, rules.min_reference_words)) & (F.col("n_documents") >= rules.min_reference_documents)
     sizes = (
-        docs.select("lang", "text").mapInArrow(_language_sizes, "lang string, " + ", ".join(f"{c} bigint" for c in counts))
-        .groupBy("lang").agg(*(F.sum(c).alias(c) for c in counts))
-        .filter(f"{counts[-1]} > 0").orderBy(F.desc(counts[-1]), "lang").limit(rules.max_languages).collect()
+        docs.select("lang", "text").mapInArrow(_language_sizes, "lang string, " + ", ".join(f"{c} bigint" for c in _SIZES))
+        .groupBy("lang").agg(*(F.sum(c).alias(c) for c in _SIZES))
+        .filter(enough).orderBy(F.desc("n_words"), "lang").limit(rules.max_languages).collect()
     )
     ranked = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     common = (
@@ -149,7 +168,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     for r in common.join(F.broadcast(judged), F.col("lang").eqNullSafe(F.col("judged"))).orderBy("place").collect():
         words[r["lang"]][r["word"]] = r["n"]
     return LanguageReferences(
-        [[r[c] for c in counts[:-1]] for r in sizes], [words[r["lang"]] for r in sizes], [r[counts[-1]] for r in sizes], rules.common_words
+        [r["lang"] for r in sizes], [[r[c] for c in _CLASS_SIZES] for r in sizes], [words[r["lang"]] for r in sizes],
+        [r["n_words"] for r in sizes], rules.common_words,
     )
 
 
@@ -186,16 +206,15 @@ def _judge(references: LanguageReferences, rules: QualityRules) -> Callable[[Ite
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in text_slices(batches):
             out: dict[str, list] = {c: [] for c in [*_COUNTS, "base_failed", "kept", "character_distance", "word_distance"]}
-            for start, stop in zip(ends[:-1], ends[1:]):
+            for lang, start, stop in zip(rows.column("lang").to_pylist(), ends[:-1], ends[1:]):
                 text = data[start:stop]
                 raw = text.tobytes()
                 row = text_counts(raw)
                 n = row["n_words"]
                 failed = n < rules.min_words or 100 * row["n_repeat_words"] > rules.max_repeat_percent * n
-                characters = words = None
+                near, characters, words = True, None, None
                 if n >= max(1, rules.min_judged_words) and len(references.word_shares):
-                    characters, words = references.distances(text, raw.decode().lower().encode().split())
-                near = characters is None or (characters <= rules.max_character_distance and words <= rules.max_word_distance)
+                    near, characters, words = references.judge(text, raw.decode().lower().encode().split(), lang, rules)
                 row |= {"base_failed": failed, "kept": not failed and near, "character_distance": characters, "word_distance": words}
                 for name, value in row.items():
                     out[name].append(value)
@@ -211,16 +230,17 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), k
 
     Returns the columns ``keep`` (all by default) followed by the verdict; a
     column of ``docs`` that has a verdict column's name gives way to it.  A NULL
-    text counts as empty and fails; a NULL ``lang`` is a language of its own.
-    Distances are NULL for texts too short to judge.  Repeated rows are judged
-    alike, and an empty table gives an empty result.
+    text counts as empty and fails.  Distances are NULL for texts too short to
+    judge, and for all texts where no language has enough text for a reference.
+    Repeated rows are judged alike, and an empty table gives an empty result.
     """
     judge = _judge(language_references(docs, rules), rules)
     names = [c for c in (keep or docs.columns) if f" {c} " not in f" {_VERDICT.replace(',', ' ')} "]
-    carried = docs.select(*names, *(["text"] if "text" not in names else []))
+    read = [c for c in ("text", "lang") if c not in names]
+    carried = docs.select(*names, *read)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in carried.schema.fields)
     judged = carried.mapInArrow(judge, f"{schema}, {_VERDICT}")
-    return judged if "text" in names else judged.drop("text")
+    return judged.drop(*read)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -167,6 +167,24 @@ def test_distance_bounds():
     assert quality.jensen_shannon_distance(np.array([0.5, 0.5]), np.array([0.5, 0.5])) == 0
 
 
+@pytest.fixture(scope="module")
+def labelled(spark):
+    """Made-up prose in two languages, and junk of symbols, some of it under a label of its own."""
+    rng = random.Random(8)
+
+    def text(common: str, ends: str) -> str:
+        return " ".join(rng.choice(common.split()) if rng.random() < 0.4 else f"{rng.choice(WORDS)}{rng.randrange(99)}{ends}" for _ in range(120))
+
+    rows = [(f"{lang} {i}", text(common, ends), lang) for lang, common, ends in (("en", "the of and to in", "ing"), ("de", "der die und zu im", "ung")) for i in range(30)]
+    junk = [(f"junk {i}", " ".join(f"#%{rng.randrange(999)}$&*" for _ in range(150)), lang) for i, lang in enumerate(["en", "de", "xx", None])]
+    return spark.createDataFrame([*rows, *junk], "name string, text string, lang string")
+
+
+def test_rare_labels_are_no_measure(labelled):
+    kept = {r.name: r.kept for r in quality.apply_quality_rules(labelled, keep=["name"]).collect()}
+    assert len(kept) == 64 and {name for name, k in kept.items() if not k} == {f"junk {i}" for i in range(4)}
+
+
 def test_quality_counts():
     counts = quality.text_counts("a b c a b c\n\nx $é\nx $é\n".encode())
     assert counts == {"n_words": 10, "word_chars": 12, "n_symbols": 2, "n_dup_lines": 1, "n_repeat_words": 6}
