@@ -6,6 +6,10 @@ most common words.  The distance is the Jensen-Shannon distance (base 2, so 0
 to 1).  A text is rejected when it is too far on either histogram.  Short texts
 have noisy histograms, so they are not judged by them.
 
+A text without any common word is at a moderate distance, as most words of
+ordinary texts are not common ones either.  So a lack of common words is judged
+on its own, by their share of the text relative to their share of the language.
+
 A label that few documents carry is often wrong, and would make its documents
 their own measure.  Only languages with enough documents and words become
 references; texts of other languages, and those without a label, are kept if
@@ -43,6 +47,9 @@ class QualityRules:
     max_languages: number of references; languages with the most text come first.
     max_character_distance, max_word_distance: Jensen-Shannon distance to the
     reference beyond which a text is rejected.
+    min_common_ratio: a text is rejected whose share of common words, divided by the reference's share, is smaller.
+    min_expected_common: the ratio is judged only if a text of this length should have so many common words;
+    languages written without spaces have few.
     """
 
     min_words: int = 50
@@ -54,6 +61,8 @@ class QualityRules:
     max_languages: int = 200
     max_character_distance: float = 0.3
     max_word_distance: float = 0.44
+    min_common_ratio: float = 0.15
+    min_expected_common: int = 10
 
 
 def _byte_classes() -> np.ndarray:
@@ -115,8 +124,8 @@ class LanguageReferences:
                 self.word_shares[row, column] = n / size
         self.word_shares[:, -1] = 1 - self.word_shares.sum(1)
 
-    def judge(self, text: np.ndarray, words: list[bytes], lang: str | None, rules: QualityRules) -> tuple[bool, float, float]:
-        """Whether a text fits its language, and its distances by character classes and by common words.
+    def judge(self, text: np.ndarray, words: list[bytes], lang: str | None, rules: QualityRules) -> tuple[bool, float, float, float]:
+        """Whether a text fits its language, its distances by character classes and by common words, and its ratio of common words.
 
         A text whose language has no reference is held against all of them, and the one that it fits best counts.
         """
@@ -129,9 +138,12 @@ class LanguageReferences:
         shares = np.column_stack([own, len(words) - own.sum(1)]) / len(words)
         by_class = jensen_shannon_distance(classes / classes.sum(), self.class_shares[rows])
         by_word = jensen_shannon_distance(shares, self.word_shares[rows])
+        expected = len(words) * (1 - self.word_shares[rows, -1])
+        ratio = own.sum(1) / expected
         fits = (by_class <= rules.max_character_distance) & (by_word <= rules.max_word_distance)
+        fits &= (ratio >= rules.min_common_ratio) | (expected < rules.min_expected_common)
         best = np.lexsort((by_class + by_word, ~fits))[0]
-        return bool(fits[best]), float(by_class[best]), float(by_word[best])
+        return bool(fits[best]), float(by_class[best]), float(by_word[best]), float(ratio[best])
 
 
 def jensen_shannon_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -196,29 +208,30 @@ def text_counts(raw: bytes) -> dict[str, int]:
 
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_MEASURES = ["character_distance", "word_distance", "common_word_ratio"]
 _VERDICT = (
     ", ".join(f"{c} bigint" for c in _COUNTS)
-    + ", base_failed boolean, kept boolean, character_distance double, word_distance double"
+    + ", base_failed boolean, kept boolean, character_distance double, word_distance double, common_word_ratio double"
 )
 
 
 def _judge(references: LanguageReferences, rules: QualityRules) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in text_slices(batches):
-            out: dict[str, list] = {c: [] for c in [*_COUNTS, "base_failed", "kept", "character_distance", "word_distance"]}
+            out: dict[str, list] = {c: [] for c in [*_COUNTS, "base_failed", "kept", *_MEASURES]}
             for lang, start, stop in zip(rows.column("lang").to_pylist(), ends[:-1], ends[1:]):
                 text = data[start:stop]
                 raw = text.tobytes()
                 row = text_counts(raw)
                 n = row["n_words"]
                 failed = n < rules.min_words or 100 * row["n_repeat_words"] > rules.max_repeat_percent * n
-                near, characters, words = True, None, None
+                near, *measures = True, None, None, None
                 if n >= max(1, rules.min_judged_words) and len(references.word_shares):
-                    near, characters, words = references.judge(text, raw.decode().lower().encode().split(), lang, rules)
-                row |= {"base_failed": failed, "kept": not failed and near, "character_distance": characters, "word_distance": words}
+                    near, *measures = references.judge(text, raw.decode().lower().encode().split(), lang, rules)
+                row |= {"base_failed": failed, "kept": not failed and near, **dict(zip(_MEASURES, measures))}
                 for name, value in row.items():
                     out[name].append(value)
-            types = [pa.int64()] * len(_COUNTS) + [pa.bool_()] * 2 + [pa.float64()] * 2
+            types = [pa.int64()] * len(_COUNTS) + [pa.bool_()] * 2 + [pa.float64()] * len(_MEASURES)
             judged = [pa.array(out[name], kind) for name, kind in zip(out, types)]
             yield pa.RecordBatch.from_arrays([*rows.columns, *judged], [*rows.schema.names, *out])
 
@@ -230,7 +243,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), k
 
     Returns the columns ``keep`` (all by default) followed by the verdict; a
     column of ``docs`` that has a verdict column's name gives way to it.  A NULL
-    text counts as empty and fails.  Distances are NULL for texts too short to
+    text counts as empty and fails.  Distances and ratio are NULL for texts too short to
     judge, and for all texts where no language has enough text for a reference.
     Repeated rows are judged alike, and an empty table gives an empty result.
     """
@@ -246,4 +259,4 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), k
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counts and verdict of every document."""
     judged = apply_quality_rules(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
-    return judged.select("doc_id", *_COUNTS, "base_failed", "kept", "character_distance", "word_distance")
+    return judged.select("doc_id", *_COUNTS, "base_failed", "kept", *_MEASURES)

@@ -185,6 +185,13 @@ def test_rare_labels_are_no_measure(labelled):
     assert len(kept) == 64 and {name for name, k in kept.items() if not k} == {f"junk {i}" for i in range(4)}
 
 
+def test_texts_without_common_words_fail(spark, labelled):
+    rare = " ".join(f"{word}{i}ing" for i in range(9) for word in WORDS)
+    salad = spark.createDataFrame([("salad en", rare, "en"), ("salad xx", rare, "xx"), ("salad", rare, None)], labelled.schema)
+    judged = quality.apply_quality_rules(labelled.union(salad), keep=["name"]).filter("name LIKE 'salad%'").collect()
+    assert len(judged) == 3 and not any(r.kept or r.base_failed for r in judged)
+
+
 def test_quality_counts():
     counts = quality.text_counts("a b c a b c\n\nx $é\nx $é\n".encode())
     assert counts == {"n_words": 10, "word_chars": 12, "n_symbols": 2, "n_dup_lines": 1, "n_repeat_words": 6}
