@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -72,24 +73,46 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.lower(): value.strip() for name, _, value in pairs}
 
 
+def _page_id(record_id: str | None) -> int | None:
+    """The page that a record id of ``encode_record`` names; other archives' ids name none."""
+    number = re.fullmatch(f"{_PAGE}(-?[0-9]+)", record_id or "")
+    return int(number[1]) if number else None
+
+
+def _hex_digest(digest: str | None) -> str | None:
+    """A SHA-1 digest header in hex; digests of other kinds stay as they are."""
+    kind, _, value = (digest or "").partition(":")
+    if kind.lower() == "sha1" and re.fullmatch("[A-Za-z2-7]{32}", value):
+        return base64.b32decode(value.upper()).hex()
+    return value.lower() if kind.lower() == "sha1" else digest
+
+
 def decode_record(record: bytes) -> dict:
-    """Fields of an inflated record; the digest and size are those of the full payload, also for a revisit."""
+    """Fields of an inflated record of any type; those that it doesn't state are None.
+
+    The payload is what follows the HTTP headers, or the whole block of a record
+    without such headers.  A revisit has none; its digest and size are those
+    that its headers give for the full payload.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
     warc = _headers(head)
-    http, _, payload = rest[: int(warc["content-length"])].partition(b"\r\n\r\n")
-    revisit = warc["warc-type"] == "revisit"
-
-    def page(name: str) -> int | None:
-        number = warc.get(name, "").strip("<>").removeprefix(_PAGE)
-        return int(number) if number else None
-
+    length = warc.get("content-length")
+    block = rest.removesuffix(b"\r\n\r\n") if length is None else rest[: int(length)]
+    http, payload = b"", block
+    if warc.get("content-type", "application/http" if block.startswith(b"HTTP/") else "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    revisit = warc.get("warc-type") == "revisit"
+    stated = _headers(http).get("content-length", "")
+    record_id, refers_to = (warc[n].strip("<>") if n in warc else None for n in ("warc-record-id", "warc-refers-to"))
     return {
-        "page_id": page("warc-record-id"),
-        "payload_bytes": int(_headers(http)["content-length"]) if revisit else len(payload),
-        "payload_digest": base64.b32decode(warc["warc-payload-digest"].removeprefix("sha1:")).hex() if revisit else hashlib.sha1(payload).hexdigest(),
-        "record_type": warc["warc-type"],
-        "refers_to": page("warc-refers-to"),
-        "url": warc.get("warc-target-uri"),
+        "page_id": _page_id(record_id),
+        "payload_bytes": len(payload) if not revisit else int(stated) if re.fullmatch("[0-9]{1,18}", stated) else None,
+        "payload_digest": _hex_digest(warc.get("warc-payload-digest")) if revisit else hashlib.sha1(payload).hexdigest(),
+        "record_type": warc.get("warc-type"),
+        "refers_to": _page_id(refers_to),
+        "url": warc["warc-target-uri"].strip("<>") if "warc-target-uri" in warc else None,
+        "record_id": record_id,
+        "refers_to_id": refers_to,
         "payload": None if revisit else payload,
     }
 
@@ -178,7 +201,7 @@ def records_in(file: pa.NativeFile, start: int, stop: int) -> Iterator[bytes]:
 
 _FIELDS = {
     "page_id": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "record_type": pa.string(),
-    "refers_to": pa.int64(), "url": pa.string(), "payload": pa.binary(),
+    "refers_to": pa.int64(), "url": pa.string(), "record_id": pa.string(), "refers_to_id": pa.string(), "payload": pa.binary(),
 }
 
 
@@ -204,7 +227,11 @@ def _read_splits(names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
 
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES, payloads: bool = True) -> DataFrame:
-    """The records of ``archives`` (``path``, ``length``), a row each; ``payloads=False`` leaves the payloads out."""
+    """The records of ``archives`` (``path``, ``length``), a row each; ``payloads=False`` leaves the payloads out.
+
+    ``record_id`` and ``refers_to_id`` are the ids as the archive has them;
+    ``page_id`` and ``refers_to`` are the pages they name in archives of ``write_archives``.
+    """
     names = [n for n in _FIELDS if payloads or n != "payload"]
     kinds = {pa.int64(): "bigint", pa.string(): "string", pa.binary(): "binary"}
     spark = archives.sparkSession
@@ -221,4 +248,4 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES, payloads:
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and return what each page's record says."""
     archives = write_archives(read_table(spark, tables_dir, "pages"), run_dir(spark, "warc"))
-    return read_archives(archives, payloads=False)
+    return read_archives(archives, payloads=False).drop("record_id", "refers_to_id")

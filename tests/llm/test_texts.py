@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import math
 import random
@@ -140,6 +142,29 @@ def test_archives_round_trip(spark):
             assert record.payload is None if revisit else bytes(record.payload) == raw
 
 
+def test_archives_of_other_programs(spark, tmp_path):
+    """Made-up records as crawlers write them, with ids of their own and without some headers."""
+    ids = [f"urn:uuid:00000000-0000-4000-8000-00000000000{i}" for i in range(4)]
+    digest = "sha1:" + base64.b32encode(hashlib.sha1(b"<p>hi").digest()).decode()
+    records = [
+        ("warcinfo", ids[0], ["Content-Type: application/warc-fields"], b"software: x\r\nformat: WARC\r\n"),
+        ("request", ids[1], ["Content-Type: application/http; msgtype=request"], b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        ("response", ids[2], ["Content-Type: application/http; msgtype=response", "WARC-Target-URI: <http://a/>"], b"HTTP/1.1 200 OK\r\n\r\n<p>hi"),
+        ("revisit", ids[3], ["Content-Type: application/http; msgtype=response", f"WARC-Refers-To: <{ids[2]}>", f"WARC-Payload-Digest: {digest}"],
+         b"HTTP/1.1 304 Not Modified\r\n\r\n"),
+    ]
+    members = []
+    for kind, record_id, more, block in records:
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <{record_id}>", f"Content-Length: {len(block)}", *more]
+        members.append(gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"))
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    got = {r.record_type: r for r in warc.read_archives(warc.list_archives(spark, str(tmp_path))).collect()}
+    assert [got[kind].record_id for kind, *_ in records] == ids and all(r.page_id is None and r.refers_to is None for r in got.values())
+    assert [got[kind].payload for kind, *_ in records] == [records[0][3], b"", b"<p>hi", None]
+    assert got["response"].url == "http://a/" and got["revisit"].refers_to_id == ids[2]
+    assert got["revisit"].payload_bytes is None and got["revisit"].payload_digest == got["response"].payload_digest
+
+
 def test_preferences_share_the_longest_prefix(spark):
     # Made-up chats.
     schema = "conv_id bigint, turn bigint, role string, text string"
