@@ -44,7 +44,6 @@ class QualityRules:
     min_judged_words: shorter texts are not compared with the language references.
     common_words: words in each language's reference.
     min_reference_documents, min_reference_words: languages with less text get no reference.
-    max_languages: number of references; languages with the most text come first.
     max_character_distance, max_word_distance: Jensen-Shannon distance to the
     reference beyond which a text is rejected.
     min_common_ratio: a text is rejected whose share of common words, divided by the reference's share, is smaller.
@@ -58,7 +57,6 @@ class QualityRules:
     common_words: int = 40
     min_reference_documents: int = 10
     min_reference_words: int = 1000
-    max_languages: int = 200
     max_character_distance: float = 0.3
     max_word_distance: float = 0.44
     min_common_ratio: float = 0.15
@@ -160,14 +158,14 @@ def jensen_shannon_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> LanguageReferences:
     """Histograms of each language (column ``lang``) with enough text, over all its texts.
 
-    Spark counts every word and character; only the references, at most
-    ``max_languages`` x (``common_words`` + classes) numbers, reach the driver.
+    Spark counts every word and character; only the references, ``common_words``
+    + classes numbers for each language, reach the driver.
     """
     enough = (F.col("n_words") >= max(1, rules.min_reference_words)) & (F.col("n_documents") >= rules.min_reference_documents)
     sizes = (
         docs.select("lang", "text").mapInArrow(_language_sizes, "lang string, " + ", ".join(f"{c} bigint" for c in _SIZES))
         .groupBy("lang").agg(*(F.sum(c).alias(c) for c in _SIZES))
-        .filter(enough).orderBy(F.desc("n_words"), "lang").limit(rules.max_languages).collect()
+        .filter(enough).orderBy(F.desc("n_words"), "lang").collect()
     )
     ranked = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     common = (

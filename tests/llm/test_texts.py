@@ -217,6 +217,13 @@ def test_texts_without_common_words_fail(spark, labelled):
     assert len(judged) == 3 and not any(r.kept or r.base_failed for r in judged)
 
 
+def test_every_language_has_a_reference(spark):
+    """Each of many languages has words of its own, so no other language's reference fits its texts."""
+    texts = [(" ".join(f"{'abcde'[(i + j) % 5]}{lang}" for i in range(60)), f"l{lang}") for lang in range(230) for j in range(10)]
+    judged = quality.apply_quality_rules(spark.createDataFrame(texts, "text string, lang string"), quality.QualityRules(max_repeat_percent=100, min_reference_words=600))
+    assert judged.filter("kept").count() == len(texts)
+
+
 def test_quality_counts():
     counts = quality.text_counts("a b c a b c\n\nx $é\nx $é\n".encode())
     assert counts == {"n_words": 10, "word_chars": 12, "n_symbols": 2, "n_dup_lines": 1, "n_repeat_words": 6}
