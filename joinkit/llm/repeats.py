@@ -1,4 +1,4 @@
-"""Removal of long strings that occur more than once, with suffix arrays that grow by batches.
+"""Removal of long strings that occur more than once, with an index of sampled suffixes that grows by batches.
 
 Indexing the suffix of every byte would be out of proportion, so suffixes are
 sampled by content: every string of ``LENGTH`` bytes selects the 32-byte start
@@ -6,8 +6,8 @@ sampled by content: every string of ``LENGTH`` bytes selects the 32-byte start
 distances, so a repeated string always shows as two sampled suffixes with the same
 head.  About one byte in eighty starts a sampled suffix.
 
-The index is a family of sorted suffix arrays.  A batch of texts becomes an array
-of its own, is merge-scanned against the arrays that exist, and then joins them;
+The index is a family of arrays of distinct heads, as hashes.  A batch of texts becomes an array
+of its own, is joined on the head with the arrays that exist, and then is one of them;
 arrays of equal size are merged when the next batch comes, so their number grows with the logarithm of the
 number of batches.
 
