@@ -26,21 +26,21 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", "text").distinct()
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame, by: str = "file_name") -> DataFrame:
     """(file_name, names): header names by position for every file that has a line 1."""
     return (
         lines.filter(F.col("line_no") == 1)
-        .groupBy("file_name")
+        .groupBy(by)
         .agg(F.min("text").alias("text"))
-        .select("file_name", header_names("text").alias("names"))
+        .select(by, header_names("text").alias("names"))
     )
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, by: str = "file_name") -> DataFrame:
     """Data lines (line_no above 1) without a trailing CR; empty ones skipped."""
     return (
         lines.filter(F.col("line_no") > 1)
-        .select("file_name", "line_no", strip_cr("text").alias("text"))
+        .select(by, "line_no", strip_cr("text").alias("text"))
         .filter(F.col("text") != "")
     )
 
@@ -53,16 +53,17 @@ def file_sides(files: DataFrame) -> DataFrame:
     ).filter(F.col("side").isNotNull())
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, by: str = "file_name") -> DataFrame:
     """Data lines of every file split by its header.
 
     Columns: file_name, line_no, text, names, fields, n_fields, n_names, fits
     (field count equals the header's).  ``lines`` should already be distinct.
+    ``by`` names the column that tells files apart, for lines kept by landing.
     """
-    heads = file_headers(lines)
-    data = data_lines(lines)
-    return data.join(heads, "file_name").select(
-        "file_name",
+    heads = file_headers(lines, by)
+    data = data_lines(lines, by)
+    return data.join(heads, by).select(
+        by,
         "line_no",
         "text",
         "names",

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "rel_r", "rel_s", "csv_lines", "csv_files", "join_runs", "region", "nation", "customer",
-    "supplier", "orders", "lineitem", "documents", "labels",
+    "supplier", "orders", "lineitem", "documents", "labels", "feed_landings", "feed_lines",
 ]
 
 
