@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinkit.functions.text import fill_empty
+from joinkit.operators.balance import balanced_join
 from joinkit.operators.counts import duplicate_rows, join_count, row_counts
 from joinkit.operators.joins import bucketed_join, equi_join
 from joinkit.operators.keyed import key_by, tagged_union
 from joinkit.operators.ordering import sort_with_positions
 from joinkit.operators.partitioning import bucket_of_file, hash_partition, write_bucketed
+from joinkit.operators.sampling import sample_join
 from joinkit.session import run_dir, unique_table_name
 from joinkit.sources.csv import read_csv, read_split, write_counts, write_csv, write_split
 from joinkit.sources.tables import read_table, store_parquet
@@ -242,12 +244,18 @@ SELECT row_number() OVER (ORDER BY id NULLS FIRST) - 1 AS pos, id FROM rel_r
 
 
 def sample_joined_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A uniform Bernoulli sample of the foobar join's rows: each kept with probability ``fraction``.
+    """A uniform sample of the foobar join's rows: each kept with probability ``fraction``, and only those made."""
+    return sample_join(*relations(spark, tables_dir), KEY, fraction, seed)
 
-    The sampler runs inside the join's pipeline, so the joined rows stream
-    through it and are never stored.
-    """
-    return equi_join_on_foobar(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+def hot_key_join_balance(spark: SparkSession, tables_dir: str, tasks: int = 16) -> DataFrame:
+    """Joined rows that each task of the foobar join made; none makes much more than twice its share."""
+    r, s = relations(spark, tables_dir)
+    joined = balanced_join(r, s, KEY, tasks).withColumn("task", F.spark_partition_id())
+    # Written in full by the tasks that make them, and counted from there.
+    made = store_parquet(joined, run_dir(spark, "balanced_join")).groupBy("task").agg(F.count(F.lit(1)).alias("joined_rows"))
+    every = spark.range(tasks).select(F.col("id").cast("int").alias("task"))
+    return every.join(made, "task", "left").select("task", F.coalesce("joined_rows", F.lit(0)).alias("joined_rows"))
 
 
 def bucketed_write(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFrame:
