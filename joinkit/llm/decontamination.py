@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joinkit.llm.carry import carries_other_columns
 from joinkit.llm.textscan import LETTER_WORDS, Words, text_slices
 from joinkit.session import run_dir
 from joinkit.sources.tables import read_table, store_parquet
@@ -262,6 +263,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     return marked
 
 
+@carries_other_columns("text")
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the words that belong to an occurrence of a test item's window; the rest of each text stays as it is."""
     found, names = find_contamination(docs, benchmark, window), docs.columns

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from joinkit.llm.carry import carries_other_columns
 from joinkit.session import run_dir
 from joinkit.sources.tables import read_table, store_parquet
 
@@ -108,6 +109,7 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int
     return with_source(docs.withColumn("size", size), rates).withColumn("copies", _copies(F.col("seed"))).drop("rate", "seed")
 
 
+@carries_other_columns("doc_id", "text", "source")
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE) -> DataFrame:
     """The mix itself: every document of ``docs`` as often as :func:`plan_mix` takes it, with its own columns."""
     planned = plan_mix(docs, weights, max_rate)

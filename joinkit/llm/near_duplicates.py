@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joinkit.llm.bitmap import possible_matches, split_by_keys
+from joinkit.llm.carry import carries_other_columns
 from joinkit.llm.components import connected_components
 from joinkit.llm.textscan import SPACED_WORDS, Words, mix, shingles, text_slices
 from joinkit.session import run_dir
@@ -308,6 +309,7 @@ def _links(texts: DataFrame, nodes: DataFrame, families: DataFrame, compare: Cal
     return placed.join(texts, "row_key").groupBy("pack", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
+@carries_other_columns("doc_id", "text")
 def drop_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates, the one with the smallest id; rows without words all stay."""
     groups = near_duplicate_groups(docs, like).filter("n_shingles > 0")

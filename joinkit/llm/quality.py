@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from joinkit.llm.carry import carries_other_columns
 from joinkit.llm.textscan import text_slices
 from joinkit.sources.tables import read_table
 
@@ -254,6 +255,12 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), k
     return judged.drop(*read)
 
 
+@carries_other_columns("text", "lang")
+def keep_good_texts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with their own columns."""
+    return apply_quality_rules(docs, rules).filter("kept").select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counts and verdict of every document."""
     judged = apply_quality_rules(read_table(spark, tables_dir, "documents"), keep=["doc_id"])

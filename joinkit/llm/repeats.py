@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinkit.llm.bitmap import possible_matches, split_by_keys
+from joinkit.llm.carry import carries_other_columns
 from joinkit.llm.textscan import RangeHasher, mix, text_slices
 from joinkit.session import run_dir
 from joinkit.sources.tables import read_table, store_parquet
@@ -235,6 +236,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
 
 
+@carries_other_columns("doc_id", "text")
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated strings taken out of ``text``.
 

@@ -11,6 +11,7 @@ Hashes have 64 bits and are the same in every process.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,6 +51,14 @@ SPACED_WORDS = _byte_classes(lambda b: b != 32 and not 9 <= b <= 13)
 LETTER_WORDS = _byte_classes(lambda b: b >= 128 or chr(b).isalnum())
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; a worker process that waits for its next task would keep it."""
+    pa.default_memory_pool().release_unused()
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows with their texts as bytes: (rows, UTF-8 bytes of all texts, where each text starts and ends).
 
@@ -69,6 +78,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1)
             yield batch.slice(start, stop - start), data[ends[start] : ends[stop]], ends[start : stop + 1] - ends[start]
             start = stop
+        release_memory()
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
