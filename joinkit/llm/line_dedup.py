@@ -193,7 +193,8 @@ def cut_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings())
     losing = found.filter(~F.col("l.doc_id").eqNullSafe(F.col("r.last"))).select("l.doc_id", "l.line")
     losing = store_parquet(losing.groupBy("doc_id").agg(F.collect_set("line").alias("dropped")), f"{folder}/losing")
     touched, untouched = split_by_keys(docs, losing, "doc_id")
-    with_lines = touched.alias("d").join(losing.alias("x"), F.col("d.doc_id").eqNullSafe(F.col("x.doc_id")), "left").select("d.doc_id", "d.text", "x.dropped")
+    # The lists grow with the documents, so this join goes the same way at every size.
+    with_lines = touched.alias("d").join(losing.alias("x").hint("merge"), F.col("d.doc_id").eqNullSafe(F.col("x.doc_id")), "left").select("d.doc_id", "d.text", "x.dropped")
     every = with_lines.union(untouched.withColumn("dropped", F.lit(None).cast("array<bigint>")))
     return every.mapInArrow(_cut_lines(settings), f"doc_id {kind}, " + ", ".join(f"{name} {kind}" for name, _, kind in _CUT))
 
