@@ -18,6 +18,7 @@ they fit any reference.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -28,11 +29,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joinkit.llm.carry import carries_other_columns
-from joinkit.llm.textscan import text_slices
+from joinkit.llm.textscan import SPACE, Words, mix, run_hashes, text_slices
 from joinkit.sources.tables import read_table
 
-_SPACES = b" \t\n\r\v\f"
-_SYMBOLS = b"#*$%&|<>"
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+_IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+#: Words as they stand: runs of anything but ASCII white space, in their own case.
+_WORDS = np.where(_IS_SPACE, SPACE, np.arange(256)).astype(np.uint8)
+#: Bytes that begin a character of a word; UTF-8 continuation bytes do not.
+_OPENS_CHARACTER = ~_IS_SPACE & (np.arange(256) & 0xC0 != 0x80)
+#: Long texts are looked at in pieces of about so many bytes.
+_PIECE_BYTES = 1 << 18
 _CLASSES = ["lower", "upper", "digit", "space", "line end", "stop", "quote", "symbol", "beyond ASCII"]
 
 
@@ -83,18 +90,32 @@ _CLASS_SIZES = [f"n{c}" for c in range(len(_CLASSES))]
 _SIZES = [*_CLASS_SIZES, "n_words", "n_documents"]
 
 
+def text_pieces(text: np.ndarray) -> Iterator[np.ndarray]:
+    """A text in pieces that end before white space, so that no word is cut."""
+    start = stop = 0
+    while start < len(text):
+        stop = min(stop + _PIECE_BYTES, len(text))
+        spaces = np.flatnonzero(_IS_SPACE[text[stop : stop + _PIECE_BYTES]])
+        if stop == len(text) or len(spaces):
+            stop += int(spaces[0]) if len(spaces) else 0
+            yield text[start:stop]
+            start = stop
+
+
 def _class_counts(text: np.ndarray) -> np.ndarray:
-    return np.bincount(_BYTE_CLASSES[text], minlength=len(_CLASSES) + 1)[: len(_CLASSES)]
+    counts = np.zeros(len(_CLASSES) + 1, np.int64)
+    for piece in text_pieces(text):
+        counts += np.bincount(_BYTE_CLASSES[piece], minlength=len(counts))
+    return counts[: len(_CLASSES)]
 
 
 def _language_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Characters of each class, words, and documents with words by language, summed over the task."""
     totals: dict[str | None, np.ndarray] = {}
     for rows, data, ends in text_slices(batches):
+        n_words = np.diff(Words(data, ends, _WORDS).bounds)
         for i, lang in enumerate(rows.column("lang").to_pylist()):
-            text = data[ends[i] : ends[i + 1]]
-            n_words = len(text.tobytes().split())
-            counts = np.append(_class_counts(text), [n_words, n_words > 0])
+            counts = np.append(_class_counts(data[ends[i] : ends[i + 1]]), [n_words[i], n_words[i] > 0])
             totals[lang] = totals.get(lang, 0) + counts
     yield pa.record_batch({"lang": pa.array(list(totals), pa.string())} | {
         name: pa.array([int(t[c]) for t in totals.values()], pa.int64()) for c, name in enumerate(_SIZES)
@@ -123,21 +144,23 @@ class LanguageReferences:
                 self.word_shares[row, column] = n / size
         self.word_shares[:, -1] = 1 - self.word_shares.sum(1)
 
-    def judge(self, text: np.ndarray, words: list[bytes], lang: str | None, rules: QualityRules) -> tuple[bool, float, float, float]:
-        """Whether a text fits its language, its distances by character classes and by common words, and its ratio of common words.
+    def judge(self, text: np.ndarray, n_words: int, lang: str | None, rules: QualityRules) -> tuple[bool, float, float, float]:
+        """Whether a text of ``n_words`` words fits its language, its distances by character classes and by common words, and its ratio of common words.
 
         A text whose language has no reference is held against all of them, and the one that it fits best counts.
         """
         rows = self.rows.get(lang, slice(None))
         classes = _class_counts(text)
         counts = np.zeros(len(self.vocabulary) + 1)
-        for word, n in Counter(filter(self.vocabulary.__contains__, words)).items():
-            counts[self.vocabulary[word]] = n
+        for piece in text_pieces(text):
+            words = piece.tobytes().decode().lower().encode().split()
+            for word, n in Counter(filter(self.vocabulary.__contains__, words)).items():
+                counts[self.vocabulary[word]] += n
         own = counts[self.places[rows]]
-        shares = np.column_stack([own, len(words) - own.sum(1)]) / len(words)
+        shares = np.column_stack([own, n_words - own.sum(1)]) / n_words
         by_class = jensen_shannon_distance(classes / classes.sum(), self.class_shares[rows])
         by_word = jensen_shannon_distance(shares, self.word_shares[rows])
-        expected = len(words) * (1 - self.word_shares[rows, -1])
+        expected = n_words * (1 - self.word_shares[rows, -1])
         ratio = own.sum(1) / expected
         fits = (by_class <= rules.max_character_distance) & (by_word <= rules.max_word_distance)
         fits &= (ratio >= rules.min_common_ratio) | (expected < rules.min_expected_common)
@@ -184,25 +207,49 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     )
 
 
-def text_counts(raw: bytes) -> dict[str, int]:
-    """Counts that the basic rules use, over the words of one text (runs of anything but ASCII white space)."""
-    words = raw.split()
-    windows = list(zip(words, words[1:], words[2:]))
-    n_repeat = 0
-    if len(set(windows)) < len(windows):
-        times, repeated = Counter(windows), bytearray(len(words))
-        for i, window in enumerate(windows):
-            if times[window] > 1:
-                repeated[i : i + 3] = b"\1\1\1"
-        n_repeat = sum(repeated)
-    lines = [line for line in raw.split(b"\n") if line.strip(_SPACES)]
-    continuation = bytes(range(128, 192))
+def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and the number of each text's first word; a text that is a slice of its own is hashed in pieces."""
+    if len(ends) > 2:
+        words = Words(data, ends, _WORDS)
+        return words.hashes(), words.bounds
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(Words(piece, np.array([0, len(piece)]), _WORDS).hashes() for piece in text_pieces(data))])
+    return hashes, np.array([0, len(hashes)])
+
+
+def _repeated_words(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text its words in 3-word windows that the text has twice or more."""
+    text = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint32), np.diff(bounds))
+    windows = run_hashes(hashes, 3)
+    inside = text[: len(windows)] == text[2:]
+    # The text's number goes into the hash, so that windows only meet those of their own text.
+    windows = mix(windows + text[: len(windows)])
+    ordered = np.sort(windows[inside])
+    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    covered = np.zeros(len(hashes), bool)
+    if len(repeated):
+        found = np.flatnonzero(inside & (repeated[np.minimum(np.searchsorted(repeated, windows), len(repeated) - 1)] == windows))
+        for place in range(3):
+            covered[found + place] = True
+    return np.bincount(text[covered], minlength=len(bounds) - 1)
+
+
+def _duplicate_lines(text: np.ndarray) -> int:
+    """Lines with a word that equal an earlier line of the text."""
+    lines = np.fromiter((hash(line[0]) for line in re.finditer(rb"[^\n]+", text) if not line[0].isspace()), np.int64)
+    return len(lines) - len(np.unique(lines))
+
+
+def text_counts(data: np.ndarray, ends: np.ndarray) -> dict[str, list[int]]:
+    """Counts that the basic rules use, for every text of a slice, over its words (runs of anything but ASCII white space)."""
+    hashes, bounds = _word_hashes(data, ends)
+    opens, symbols = _OPENS_CHARACTER[data], _IS_SYMBOL[data]
+    spans = list(zip(ends[:-1].tolist(), ends[1:].tolist()))
     return {
-        "n_words": len(words),
-        "word_chars": len(raw.translate(None, _SPACES + continuation)),
-        "n_symbols": len(raw) - len(raw.translate(None, _SYMBOLS)),
-        "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": n_repeat,
+        "n_words": np.diff(bounds).tolist(),
+        "word_chars": [int(np.count_nonzero(opens[a:b])) for a, b in spans],
+        "n_symbols": [int(np.count_nonzero(symbols[a:b])) for a, b in spans],
+        "n_dup_lines": [_duplicate_lines(data[a:b]) for a, b in spans],
+        "n_repeat_words": _repeated_words(hashes, bounds).tolist(),
     }
 
 
@@ -217,18 +264,14 @@ _VERDICT = (
 def _judge(references: LanguageReferences, rules: QualityRules) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in text_slices(batches):
-            out: dict[str, list] = {c: [] for c in [*_COUNTS, "base_failed", "kept", *_MEASURES]}
-            for lang, start, stop in zip(rows.column("lang").to_pylist(), ends[:-1], ends[1:]):
-                text = data[start:stop]
-                raw = text.tobytes()
-                row = text_counts(raw)
-                n = row["n_words"]
-                failed = n < rules.min_words or 100 * row["n_repeat_words"] > rules.max_repeat_percent * n
+            out: dict[str, list] = text_counts(data, ends) | {c: [] for c in ["base_failed", "kept", *_MEASURES]}
+            for i, lang in enumerate(rows.column("lang").to_pylist()):
+                n = out["n_words"][i]
+                failed = n < rules.min_words or 100 * out["n_repeat_words"][i] > rules.max_repeat_percent * n
                 near, *measures = True, None, None, None
                 if n >= max(1, rules.min_judged_words) and len(references.word_shares):
-                    near, *measures = references.judge(text, raw.decode().lower().encode().split(), lang, rules)
-                row |= {"base_failed": failed, "kept": not failed and near, **dict(zip(_MEASURES, measures))}
-                for name, value in row.items():
+                    near, *measures = references.judge(data[ends[i] : ends[i + 1]], n, lang, rules)
+                for name, value in zip(["base_failed", "kept", *_MEASURES], [failed, not failed and near, *measures]):
                     out[name].append(value)
             types = [pa.int64()] * len(_COUNTS) + [pa.bool_()] * 2 + [pa.float64()] * len(_MEASURES)
             judged = [pa.array(out[name], kind) for name, kind in zip(out, types)]
