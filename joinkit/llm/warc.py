@@ -27,12 +27,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joinkit.llm.bitmap import split_by_keys
 from joinkit.session import run_dir
 from joinkit.sources.tables import read_table, store_parquet
 
 MIN_SHARED_BYTES = 1000
 SPLIT_BYTES = 8 << 20
-_CHUNK = 1 << 18
+#: Bytes read at once, and bytes unpacked at once.
+_CHUNK, _STEP = 1 << 18, 1 << 14
 _GZIP = b"\x1f\x8b\x08"
 _PAGE = "urn:x-page:"
 #: The pages carry no time of capture.
@@ -127,16 +129,15 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     large = F.octet_length("payload") >= MIN_SHARED_BYTES
-    # Only payloads that occur with several ids need a look-up, so the joined side is small.
-    shared = (
-        rows.filter(large).groupBy(F.col("digest").alias("shared_digest"))
-        .agg(F.max("page_id").alias("response"), F.min("page_id").alias("least"), F.count_if(F.col("page_id").isNull()).alias("unnamed"))
-        .filter("response IS NOT NULL AND (least < response OR unnamed > 0)").select("shared_digest", "response")
-    )
-    planned = rows.join(shared, large & (F.col("digest") == F.col("shared_digest")), "left").select(
-        "page_id", "url", "payload", "digest", "response",
-        (F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response"))).alias("revisit"),
+    shared = store_parquet(
+        rows.filter(large).groupBy("digest").agg(F.max("page_id").alias("response"), F.min("page_id").alias("least"), F.count_if(F.col("page_id").isNull()).alias("unnamed"))
+        .filter("response IS NOT NULL AND (least < response OR unnamed > 0)").select("digest", "response"),
+        f"{folder}-shared",
     )
+    # Only payloads that occur with several ids are shuffled to their response.
+    possible, others = split_by_keys(rows, shared, "digest")
+    planned = possible.join(shared, "digest", "left").select(*rows.columns, "response").union(others.withColumn("response", F.lit(None).cast("bigint")))
+    planned = planned.withColumn("revisit", F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, length, out = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0, None
@@ -161,42 +162,56 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path", "length")
 
 
-def _starts_record(file: pa.NativeFile, position: int) -> bool:
-    """Whether a gzip member that begins with a WARC header can be decoded at ``position``."""
-    file.seek(position)
+class ReadAhead:
+    """A file read once from ``position`` on; bytes can be looked at before they are taken."""
+
+    def __init__(self, file: pa.NativeFile, position: int):
+        file.seek(position)
+        self._file, self._bytes, self._at = file, b"", 0
+        self.position = position
+
+    def look(self, n: int = _STEP) -> bytes:
+        """The next ``n`` bytes, fewer at the end of the file."""
+        while len(self._bytes) - self._at < n and (more := self._file.read(_CHUNK)):
+            self._bytes, self._at = self._bytes[self._at :] + more, 0
+        return self._bytes[self._at : self._at + n]
+
+    def take(self, n: int) -> None:
+        self._at += n
+        self.position += n
+
+
+def _starts_record(member: bytes) -> bool:
+    """Whether a gzip member that begins with a WARC header can be decoded from its first bytes."""
     try:
-        return zlib.decompressobj(wbits=31).decompress(file.read(512), 64).startswith(b"WARC/")
+        return zlib.decompressobj(wbits=31).decompress(member[:512], 64).startswith(b"WARC/")
     except zlib.error:
         return False
 
 
-def _inflate(file: pa.NativeFile, position: int) -> tuple[bytes, int]:
-    """The member at ``position`` and the position after it."""
-    file.seek(position)
-    inflater, parts = zlib.decompressobj(wbits=31), []
+def _inflate(archive: ReadAhead) -> bytes:
+    """The member that comes next."""
+    start, inflater, parts = archive.position, zlib.decompressobj(wbits=31), []
     while not inflater.eof:
-        chunk = file.read(_CHUNK)
-        if not chunk:
-            raise EOFError(f"the record at byte {position} is cut off")
-        parts.append(inflater.decompress(chunk))
-        position += len(chunk)
-    return b"".join(parts), position - len(inflater.unused_data)
+        packed = archive.look()
+        if not packed:
+            raise EOFError(f"the record at byte {start} is cut off")
+        parts.append(inflater.decompress(packed))
+        archive.take(len(packed) - len(inflater.unused_data))
+    return b"".join(parts)
 
 
 def records_in(file: pa.NativeFile, start: int, stop: int) -> Iterator[bytes]:
-    """The inflated records that start at bytes ``start`` to ``stop - 1`` of an archive."""
-    position = start
-    while position < stop:
-        file.seek(position)
-        chunk = file.read(min(_CHUNK, stop - position) + len(_GZIP) - 1)
-        at = chunk.find(_GZIP)
-        if at < 0:
-            position += max(1, len(chunk) - len(_GZIP) + 1)
-        elif _starts_record(file, position + at):
-            record, position = _inflate(file, position + at)
-            yield record
+    """The inflated records that start at bytes ``start`` to ``stop - 1`` of an archive, in one pass over these bytes."""
+    archive = ReadAhead(file, start)
+    while archive.position < stop and (ahead := archive.look()):
+        at = ahead.find(_GZIP)
+        if at:
+            archive.take(at if at > 0 else max(1, len(ahead) - len(_GZIP) + 1))
+        elif _starts_record(ahead):
+            yield _inflate(archive)
         else:
-            position += at + 1
+            archive.take(1)
 
 
 _FIELDS = {
