@@ -41,6 +41,17 @@ TEMPLATES = {
     "License as published by the Free Software Foundation": "gpl-notice",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met": "bsd",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+    "software to the public domain worldwide.": "cc0-1.0",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and "
+    "transmit the Software": "bsl-1.0",
+    "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+    "for any damages arising from the use of this software.": "zlib",
     "Licensed under CC BY 4.0": "cc-by-4.0",
     "Licensed under CC BY-SA 4.0": "cc-by-sa-4.0",
     "Licensed under CC BY-NC 4.0": "cc-by-nc-4.0",
@@ -137,9 +148,9 @@ _RESULT = {
 
 def _scan(templates: list[Template], phrases: Mapping[str, str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of = {label: _word_hashes(text) for text, label in phrases.items()}
-        first_pairs = {label: run_hashes(words[:2], 2)[0] for label, words in words_of.items()}
-        hits = PairHits(np.concatenate([t.prefix for t in templates] + [np.array(list(first_pairs.values()), np.uint64)]))
+        searched = [(label, _word_hashes(text)) for text, label in phrases.items()]
+        first_pairs = np.array([run_hashes(words[:2], 2)[0] for _, words in searched], np.uint64)
+        hits = PairHits(np.concatenate([t.prefix for t in templates] + [first_pairs]))
         for rows, data, ends in text_slices(batches):
             words = Words(data, ends, LETTER_WORDS)
             hashes, bounds = words.hashes(), words.bounds
@@ -155,8 +166,8 @@ def _scan(templates: list[Template], phrases: Mapping[str, str]) -> Callable[[It
                 score = 0.0
                 if len(places):
                     here = pairs[places]
-                    for label, phrase in words_of.items():
-                        for place in places[here == first_pairs[label]].tolist():
+                    for (label, phrase), first_pair in zip(searched, first_pairs):
+                        for place in places[here == first_pair].tolist():
                             if place + len(phrase) <= stop and np.array_equal(hashes[place : place + len(phrase)], phrase):
                                 base.append((place - start, label))
                     for template in templates:
