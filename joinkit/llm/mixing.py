@@ -3,9 +3,9 @@
 Each source has a target in words.  Its repetition rate is the target over its
 size; every document is taken ``floor(rate)`` times, plus once more with a
 probability equal to the remaining fraction.  That draw hashes the document's id
-with a seed, so reruns agree.  A few seeds are tried for each source and the one
-whose total comes nearest to the target is used, which evens out small sources
-and very long documents.
+with a seed, so reruns agree.  Several seeds are tried for each source, more of them
+the fewer documents it has, and the one whose total comes nearest to the target is
+used, which evens out small sources and very long documents.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from joinkit.sources.tables import read_table, store_parquet
 
 #: Words are runs of anything but ASCII white space.
 WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
-#: Seeds tried for each source.
-SEEDS = 16
+#: Seeds tried for every source at least, and draws made for a source with few documents.
+SEEDS, DRAWS = 16, 1 << 14
 #: Sources whose statistics are broadcast; a row takes less than a kilobyte.
 BROADCAST_SOURCES = 50_000
 MAX_RATE = 3
@@ -71,14 +71,17 @@ def source_rates(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate:
 
     ``sized`` holds ``doc_id``, ``source`` and ``size`` of every document.
     """
-    rates = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_rate)
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_documents"))
+    rates = source_targets(sizes, weights, max_rate)
     rates = rates.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
+    n_seeds = F.greatest(F.lit(SEEDS), F.floor(DRAWS / F.col("n_documents"))).cast("int")
     totals = (
-        with_source(sized.select("doc_id", "source", "size"), rates)
-        .groupBy("source").agg(*(F.sum(F.col("size") * _copies(F.lit(s))).alias(f"taken{s}") for s in range(SEEDS)))
+        with_source(sized.select("doc_id", "source", "size"), rates.withColumn("n_seeds", n_seeds))
+        .withColumn("seed", F.explode(F.sequence(F.lit(0), F.col("n_seeds") - 1)))
+        .groupBy("source", "seed").agg(F.sum(F.col("size") * _copies(F.col("seed"))).alias("taken"), F.first("target").alias("aim"))
     )
-    nearest = F.array_min(F.array(*(F.struct(F.abs(F.col(f"taken{s}") - F.col("target")), F.lit(s).alias("seed")) for s in range(SEEDS))))
-    return with_source(totals, rates).select("source", "source_size", "target", "rate", nearest["seed"].alias("seed"))
+    nearest = totals.groupBy("source").agg(F.min(F.struct(F.abs(F.col("taken") - F.col("aim")), "seed")).alias("nearest"))
+    return with_source(nearest, rates).select("source", "source_size", "target", "rate", F.col("nearest.seed").alias("seed"))
 
 
 def with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
