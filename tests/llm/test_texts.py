@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -142,6 +144,29 @@ def test_archives_round_trip(spark):
             assert record.payload is None if revisit else bytes(record.payload) == raw
 
 
+class CountingFile(io.BytesIO):
+    n_read = 0
+
+    def read(self, n: int = -1) -> bytes:
+        data = super().read(n)
+        self.n_read += len(data)
+        return data
+
+
+def test_archives_are_read_once():
+    """Splits own the records that start in them, whatever stands between, and read few bytes twice."""
+    rng = random.Random(6)
+    members = [warc.encode_record(i, None, rng.randbytes(rng.choice([10, 3000, 40_000])), "00" * 20, None, False) for i in range(400)]
+    members[7:7] = [b"\x1f\x8b\x08 no record", b"\0" * 50_000]
+    archive = b"".join(members)
+    for split in (len(archive), 1 << 20, 99_991):
+        files = [CountingFile(archive) for _ in range(0, len(archive), split)]
+        found = [warc.decode_record(r)["page_id"] for i, file in enumerate(files) for r in warc.records_in(file, i * split, min((i + 1) * split, len(archive)))]
+        assert found == list(range(400))
+        if split >= 1 << 20:
+            assert sum(file.n_read for file in files) < 1.5 * len(archive)
+
+
 def test_archives_of_other_programs(spark, tmp_path):
     """Made-up records as crawlers write them, with ids of their own and without some headers."""
     ids = [f"urn:uuid:00000000-0000-4000-8000-00000000000{i}" for i in range(4)]
@@ -183,6 +208,9 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert first == again and max(r[1] for r in first) <= 3
     taken = mixing.plan_mix(docs).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("n"), F.first("target").alias("target"))
     assert all(abs(r.n - r.target) < 0.05 * r.target for r in taken.collect())
+    few = spark.createDataFrame([(i, "w " * (3 + 7 * i), f"s{i % 3}") for i in range(60)], "doc_id bigint, text string, source string")
+    taken = mixing.plan_mix(few).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("n"), F.first("target").alias("target"))
+    assert all(abs(r.n - r.target) < 0.01 * r.target for r in taken.collect())
     sizes = spark.createDataFrame([("a", 1), ("b", 1000), ("c", 10), ("d", 0)], "source string, source_size bigint")
     assert {r.source: round(r.target, 6) for r in mixing.source_targets(sizes).collect()} == {"a": 3.0, "b": 978.0, "c": 30.0, "d": 0.0}
 
@@ -224,9 +252,39 @@ def test_every_language_has_a_reference(spark):
     assert judged.filter("kept").count() == len(texts)
 
 
-def test_quality_counts():
-    counts = quality.text_counts("a b c a b c\n\nx $é\nx $é\n".encode())
-    assert counts == {"n_words": 10, "word_chars": 12, "n_symbols": 2, "n_dup_lines": 1, "n_repeat_words": 6}
+def text_counts_in_python(text: str) -> dict[str, int]:
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    times = Counter(windows)
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return {
+        "n_words": len(words), "word_chars": sum(map(len, words)), "n_symbols": len(re.findall(r"[#*$%&|<>]", text)),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len({i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(3)}),
+    }
+
+
+def test_quality_counts(monkeypatch):
+    rng = random.Random(4)
+    texts = ["", "  \n", "a b c a b c\n\nx $é\nx $é\n", "a b", "a b a b", "one", "A a A a A a", "\x0b#\x85 x\r\n#\x85 x\r"]
+    texts += ["".join(rng.choice(["ab", "é", "#", " ", "  ", "\n", "\t", "x"]) for _ in range(n)) for n in (5, 40, 400, 4000)]
+    want = [text_counts_in_python(t) for t in texts]
+    raw = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    together = quality.text_counts(np.concatenate(raw), np.cumsum([0, *map(len, raw)]))
+    assert [{name: together[name][i] for name in together} for i in range(len(texts))] == want
+    monkeypatch.setattr(quality, "_PIECE_BYTES", 64)
+    assert [{name: n for name, (n,) in quality.text_counts(r, np.array([0, len(r)])).items()} for r in raw] == want
+
+
+def test_quality_counts_of_a_very_long_text():
+    """Ten megabytes are counted in less than ten times their size."""
+    line = prose(12, 200).encode() + b"\n"
+    text = np.frombuffer(line * (10_000_000 // len(line)), np.uint8)
+    tracemalloc.start()
+    counts = quality.text_counts(text, np.array([0, len(text)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts["n_repeat_words"] == counts["n_words"] and peak < 100_000_000
 
 
 def test_license_templates_and_phrases(spark):
@@ -236,6 +294,19 @@ def test_license_templates_and_phrases(spark):
         ("mit", "mit,mit-notice"), ("apache", "apache"), ("", "cc-by-nc-4.0"), ("mit", "mit"), ("", ""), ("", "")]
 
 
+def test_each_template_is_found_within_other_text(spark):
+    """Every notice in the middle of a long line, with its line ends moved."""
+    rows = [(label, f"{prose(i, 90)} {text.replace(' ', chr(10), 5)} {prose(i + 50, 70)}") for i, (text, label) in enumerate(licenses.TEMPLATES.items())]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "label string, text string")).collect()
+    assert len(got) == len(rows) and all(r.label in r.labels.split(",") for r in got)
+
+
+def test_several_phrases_of_one_label(spark):
+    docs = spark.createDataFrame([("under the Expat licence, or the MIT license",)], "text string")
+    row = licenses.scan_licenses(docs, phrases={"expat licence": "mit", "mit license": "mit"}).first()
+    assert (row.n_base, row.first_word, row.last_word, row.base_labels) == (2, 2, 6, "mit")
+
+
 def test_context_trees_give_probabilities():
     """The eight decisions after one context make a distribution over all bytes."""
     context = np.uint64(int.from_bytes(b"hello", "big") << 8)
