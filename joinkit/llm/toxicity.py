@@ -7,13 +7,16 @@ index.  The index is split into blocks of examples and knows the largest weight
 of each string in each block; blocks whose upper bound cannot beat the neighbours
 found so far are skipped.  Neighbours vote by similarity, and votes are weighted
 so that the balanced sample of examples stands for the share of toxic texts among
-all labelled ones.  The neighbours are returned as evidence.
+all labelled ones.  Labelled texts outside the index then show what a vote is worth:
+a logistic curve fitted to them turns votes into probabilities.  The neighbours are
+returned as evidence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +32,16 @@ _GRAM = 5
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """examples: labelled texts used as examples, at most this many (half of each label).
-    features: strings in the vectors, at most this many, the most telling first.
-    min_chi_square: strings that tell less are left out.
+    """examples: labelled texts that are learnt from, at most this many (half of each label).
+    calibration: one in so many of them stays out of the index and calibrates its votes.
+    strings: strings in the vectors for each example in the index, the most telling first.
     neighbours: examples that vote on a text.
     block: examples in a block of the index.
     """
 
-    examples: int = 4000
-    features: int = 4000
-    min_chi_square: float = 30.0
+    examples: int = 5000
+    calibration: int = 5
+    strings: float = 0.25
     neighbours: int = 15
     block: int = 64
 
@@ -132,9 +135,36 @@ class BlockMaxIndex:
         return best, cosines
 
 
+def fit_curve(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve that best turns ``votes`` (log odds) into the chance that ``toxic`` is 1.
+
+    A penalty draws the curve towards (1, 0), which leaves votes as they are, so
+    that few texts change little.  The slope stays positive: no two votes swap.
+    """
+    sides = np.stack([votes, np.ones(len(votes))], 1)
+    curve = np.array([1.0, 0.0])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-sides @ curve))
+        slope = sides.T @ (weights * (chance - toxic)) + (curve - [1, 0])
+        bend = (sides * (weights * chance * (1 - chance))[:, None]).T @ sides + np.eye(2)
+        step = np.linalg.solve(bend, slope)
+        curve = curve - step * min(1.0, 1 / max(1e-9, np.abs(step).max()))
+        curve[0] = max(curve[0], 0.1)
+    return float(curve[0]), float(curve[1])
+
+
+def _log_odds(score: float | np.ndarray) -> float | np.ndarray:
+    score = np.clip(score, 1e-6, 1 - 1e-6)
+    return np.log(score / (1 - score))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Examples with their index. ``weights`` of their votes undo the sample's balance; ``unlike`` is the score of a text without any neighbour."""
+    """Examples with their index.
+
+    ``weights`` of their votes undo the sample's balance; ``unlike`` is the vote on a text without any neighbour.
+    ``curve`` turns votes into probabilities.
+    """
 
     vectorizer: Vectorizer
     index: BlockMaxIndex
@@ -143,16 +173,21 @@ class ToxicityModel:
     weights: np.ndarray
     unlike: float
     neighbours: int
+    curve: tuple[float, float] = (1.0, 0.0)
 
     def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[dict]]:
+        vote, evidence = self.vote(terms, counts)
+        return float(1 / (1 + np.exp(-self.curve[0] * _log_odds(vote) - self.curve[1]))), evidence
+
+    def vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[dict]]:
         best, cosines = self.index.nearest(terms, counts, self.neighbours) if len(terms) and len(self.ids) else ([], [])
         if not len(best):
             return self.unlike, []
         votes = cosines * self.weights[best]
         # One vote's worth of doubt goes to what is known without neighbours.
-        score = (float((votes * self.toxic[best]).sum()) + 0.1 * self.unlike) / (float(votes.sum()) + 0.1)
+        vote = (float((votes * self.toxic[best]).sum()) + 0.1 * self.unlike) / (float(votes.sum()) + 0.1)
         evidence = [{"doc_id": self.ids[i], "similarity": float(c), "toxic": int(self.toxic[i])} for i, c in zip(best[:3].tolist(), cosines[:3])]
-        return score, evidence
+        return vote, evidence
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -161,13 +196,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     Examples are the labelled ids with the smallest hashes, up to half of
     ``settings.examples`` for each label.  An id with several labels is toxic if
     one of them says so.  Only the sample's ids are broadcast to find its texts.
+    Strings are chosen from the texts in the index alone, so those that calibrate
+    the votes are as new to the model as any other text.
     """
     spark = docs.sparkSession
     known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     totals = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     halves = [known.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.examples // 2) for y in (0, 1)]
     chosen = halves[0].union(halves[1])
-    sample = store_parquet(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), run_dir(spark, "toxicity-examples"))
+    learnt = store_parquet(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), run_dir(spark, "toxicity-examples"))
+    apart = F.pmod(F.xxhash64("text"), F.lit(settings.calibration)) == 0  # copies of a text stay on one side
+    sample = learnt.filter(~apart)
 
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n1, n0 = sizes.get(1, 0), sizes.get(0, 0)
@@ -176,8 +215,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     chi_square = (n0 + n1) * F.pow(a * n0 - b * n1, F.lit(2)) / (both * (n0 + n1 - both) * float(max(1, n0 * n1)))
     telling = (
         sample.mapInArrow(_class_counts, "gram bigint, toxic bigint, other bigint").groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .filter(both < n0 + n1).withColumn("chi_square", chi_square).filter(F.col("chi_square") >= settings.min_chi_square)
-        .orderBy(F.desc("chi_square"), "gram").limit(settings.features)
+        .filter(both < n0 + n1).withColumn("chi_square", chi_square)
+        .orderBy(F.desc("chi_square"), "gram").limit(math.ceil(settings.strings * (n0 + n1)))
     )
     grams = np.array([r["gram"] for r in telling.collect()], np.uint64)
     vectorizer = Vectorizer(grams)
@@ -198,7 +237,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     empty = np.array([not r["terms"] for r in rows], bool)
     unlike = float((weights * toxic)[empty].sum() / weights[empty].sum()) if empty.any() else totals.get(1, 0) / max(1, sum(totals.values()))
     index = BlockMaxIndex([(np.array(r["terms"], int), np.array(r["counts"], int)) for r in rows], len(grams), settings.block)
-    return ToxicityModel(vectorizer, index, [r["doc_id"] for r in rows], toxic, weights, unlike, settings.neighbours)
+    model = ToxicityModel(vectorizer, index, [r["doc_id"] for r in rows], toxic, weights, unlike, settings.neighbours)
+
+    judged = score_toxicity(learnt.filter(apart).select("text", "toxic"), model).select("score", "toxic").collect()
+    votes, truth = np.array([r["score"] for r in judged], float), np.array([r["toxic"] for r in judged], int)
+    share = np.array([totals.get(y, 0) / max(1, int((truth == y).sum())) for y in (0, 1)])
+    return replace(model, curve=fit_curve(_log_odds(votes), truth, share[truth] * len(truth) / max(1, sum(totals.values()))))
 
 
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.int32()}))
@@ -208,8 +252,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (0 to 1) and ``evidence`` (the three nearest examples) to every row of ``docs``.
 
     Only ``text`` is looked at.  NULL and empty texts, and texts that share no
-    telling string with an example, get the share of toxic texts among such
-    examples.  Columns named like a result give way to it.
+    telling string with an example, get the score of such examples.  Columns named like a result give way to it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

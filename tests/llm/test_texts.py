@@ -331,6 +331,26 @@ def test_nearest_examples_are_exact():
         assert np.allclose(index.nearest(terms, counts, 10)[1], exact)
 
 
+def test_votes_become_probabilities():
+    rng = np.random.default_rng(5)
+    votes = rng.normal(0, 2, 20_000)
+    toxic = (rng.random(len(votes)) < 1 / (1 + np.exp(1 - 2 * votes))).astype(int)
+    assert np.allclose(toxicity.fit_curve(votes, toxic, np.ones(len(votes))), (2, -1), atol=0.15)
+    assert toxicity.fit_curve(votes[:0], toxic[:0], votes[:0]) == (1, 0)
+    assert toxicity.fit_curve(votes, 1 - toxic, np.ones(len(votes)))[0] > 0
+
+
+def test_few_examples_tell_unseen_texts_apart(spark):
+    """The texts and the swear word are made up for the test."""
+    rng = np.random.default_rng(6)
+    plain = [" ".join(rng.choice(["river", "stone", "cloud", "meadow", "lantern", "harbour", "window"], 12)) for _ in range(80)]
+    rows = [(i, f"{t} flurbish {t}" if i % 4 == 0 else t) for i, t in enumerate(plain)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)], "doc_id bigint, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    assert min(scores[i] for i in range(60, 80, 4)) > 0.5 > max(scores[i] for i in range(60, 80) if i % 4)
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
