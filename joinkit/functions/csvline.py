@@ -63,6 +63,11 @@ def csv_field_count(line: str | Column) -> Column:
     return F.size(csv_raw_fields(line)).cast("int")
 
 
+def comma_fields(line: str | Column) -> Column:
+    """The fields of a data line split on every comma, quotes being ordinary characters: array<string>."""
+    return F.split(line, ",", -1)
+
+
 def raw_field_count(line: str | Column) -> Column:
     """How many fields the line holds when split on every comma, quotes ignored."""
     c = F.col(line) if isinstance(line, str) else line

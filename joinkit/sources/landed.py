@@ -3,7 +3,7 @@
 Each file is read by its own header: line 1 without a leading byte-order mark
 and a trailing CR, split on commas, one trailing empty name dropped.  Data
 lines lose a trailing CR, empty ones are skipped, and the rest are split as
-CSV.  A line whose field count differs from its header's is quarantined.  A
+CSV, or on every comma in the raw dialect.  A line whose field count differs from its header's is quarantined.  A
 file that landed twice holds identical lines twice, so lines are first made
 distinct.  All of it is column expressions and joins on the file name, so a
 file of any size is spread over many tasks.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joinkit.functions.csvline import csv_fields, header_names, strip_cr
+from joinkit.functions.csvline import comma_fields, csv_fields, header_names, strip_cr
 from joinkit.sources.tables import store_parquet
 
 R_COLUMNS = ["id", "rank", "salary", "fname", "sname", "married", "foobar"]
@@ -53,12 +53,13 @@ def file_sides(files: DataFrame) -> DataFrame:
     ).filter(F.col("side").isNotNull())
 
 
-def parse_lines(lines: DataFrame, by: str = "file_name") -> DataFrame:
+def parse_lines(lines: DataFrame, by: str = "file_name", raw: bool = False) -> DataFrame:
     """Data lines of every file split by its header.
 
     Columns: file_name, line_no, text, names, fields, n_fields, n_names, fits
     (field count equals the header's).  ``lines`` should already be distinct.
     ``by`` names the column that tells files apart, for lines kept by landing.
+    With ``raw`` every comma splits a line and quotes stay in the values.
     """
     heads = file_headers(lines, by)
     data = data_lines(lines, by)
@@ -67,7 +68,7 @@ def parse_lines(lines: DataFrame, by: str = "file_name") -> DataFrame:
         "line_no",
         "text",
         "names",
-        csv_fields("text").alias("fields"),
+        (comma_fields if raw else csv_fields)("text").alias("fields"),
     ).select(
         "*",
         F.size("fields").cast("int").alias("n_fields"),
@@ -86,7 +87,7 @@ def place_columns(parsed: DataFrame, columns: list[str]) -> list:
     return [field_by_name(c).alias(c) for c in columns]
 
 
-def ingest(lines: DataFrame, files: DataFrame, path: str, columns: list[str] = R_COLUMNS) -> tuple[DataFrame, DataFrame]:
+def ingest(lines: DataFrame, files: DataFrame, path: str, columns: list[str] = R_COLUMNS, raw: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read landed files into rows by header name and store them, misfit lines apart, at ``path``.
 
     Every line is parsed once; ``path`` gets one folder for accepted and one
@@ -94,8 +95,9 @@ def ingest(lines: DataFrame, files: DataFrame, path: str, columns: list[str] = R
     accepted: side, file_name, line_no and ``columns`` placed by header name;
     other columns are dropped.  quarantined: side, file_name, line_no,
     n_fields, n_names, text.  Files without a known side are not read.
+    ``raw`` chooses the dialect, as in :func:`parse_lines`.
     """
-    parsed = parse_lines(distinct_lines(lines)).join(file_sides(files).select("file_name", "side"), "file_name")
+    parsed = parse_lines(distinct_lines(lines), raw=raw).join(file_sides(files).select("file_name", "side"), "file_name")
     fits = F.col("fits")
     rows = parsed.select(
         F.when(fits, F.lit("accepted")).otherwise(F.lit("quarantined")).alias("state"),
