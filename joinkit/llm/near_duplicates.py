@@ -91,6 +91,12 @@ def _classes(n: int, percent: int) -> Iterator[int]:
         yield own + 1
 
 
+@lru_cache(maxsize=None)
+def _needed(n: int, percent: int) -> int:
+    """Joined prefixes that a set of ``n`` shingles shares with every similar set at least."""
+    return min((_meetings(_differ(c, percent)) for c in _classes(n, percent)), default=0) if n else 0
+
+
 def prefixes(tokens: np.ndarray, common: np.ndarray, size_class: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """A set's prefix in each order of a class, as one hash, and the numbers of those that it brings into the join.
 
@@ -135,37 +141,47 @@ def _among(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens
 
 
-def _describe(like: Similarity, common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Size, set id and joined prefixes of each text; of equal sets in a task only the first gets prefixes."""
+def _describe(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Size and set id of each text, and the prefixes in which its set meets every similar one at least."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for rows, data, ends in text_slices(batches):
             words = Words(data, ends, SPACED_WORDS)
-            sizes, ids, keys = [], [], [np.zeros(0, np.uint64)]
-            n_keys, needed = [], []
-            for tokens in shingles(words.hashes(), words.bounds, like.words):
-                set_id, held = _set_id(tokens) if len(tokens) else None, 0
-                if set_id is not None and set_id not in seen:
-                    seen.add(set_id)
-                    marked = _among(tokens, common.value)
-                    for size_class in _classes(len(tokens), like.percent):
-                        hashes, joined = prefixes(tokens, marked, size_class, like.percent)
-                        keys.append(hashes[joined])
-                        held += len(joined)
-                sizes.append(len(tokens))
-                ids.append(set_id)
-                n_keys.append(held)
-                needed.append(min((_meetings(_differ(c, like.percent)) for c in _classes(len(tokens), like.percent)), default=0) if len(tokens) else 0)
+            sets = [(len(tokens), _set_id(tokens) if len(tokens) else None) for tokens in shingles(words.hashes(), words.bounds, like.words)]
             yield pa.record_batch({
-                "doc_id": rows.column("doc_id"), "row_key": rows.column("row_key"),
-                "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(ids, pa.int64()), "needed": pa.array(needed, pa.int64()),
-                "prefixes": pa.ListArray.from_arrays(np.cumsum([0, *n_keys], dtype=np.int32), np.concatenate(keys).view(np.int64)),
+                "doc_id": rows.column("doc_id"), "row_key": rows.column("row_key"), "n_shingles": pa.array([n for n, _ in sets], pa.int64()),
+                "set_id": pa.array([i for _, i in sets], pa.int64()), "needed": pa.array([_needed(n, like.percent) for n, _ in sets], pa.int64()),
             })
 
     return describe
 
 
+def _joined_prefixes(like: Similarity, common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The prefixes that each set brings into the join; of equal sets in a task only the first brings any."""
+
+    def joined_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for _, data, ends in text_slices(batches):
+            words = Words(data, ends, SPACED_WORDS)
+            ids, keys = [], []
+            for tokens in shingles(words.hashes(), words.bounds, like.words):
+                if not len(tokens) or (set_id := _set_id(tokens)) in seen:
+                    continue
+                seen.add(set_id)
+                marked = _among(tokens, common.value)
+                found = [prefixes(tokens, marked, c, like.percent) for c in _classes(len(tokens), like.percent)]
+                if found:
+                    ids.append(set_id)
+                    keys.append(np.concatenate([hashes[joined] for hashes, joined in found]))
+            if ids:
+                yield pa.record_batch({
+                    "set_id": pa.array(ids, pa.int64()),
+                    "prefixes": pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32), np.concatenate(keys).view(np.int64)),
+                })
+
+    return joined_prefixes
+
+
 def linked_sets(sets: list[np.ndarray], sides: np.ndarray, like: Similarity, common: np.ndarray) -> np.ndarray:
     """For each set the number of the first one that its links reach.
 
@@ -254,15 +270,17 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
     texts = _row_key(docs.select("doc_id", "text"))
     common = spark.sparkContext.broadcast(common_shingles(texts, like))
     described = store_parquet(
-        texts.mapInArrow(_describe(like, common), "doc_id bigint, row_key bigint, n_shingles bigint, set_id bigint, needed bigint, prefixes array<bigint>"),
+        texts.mapInArrow(_describe(like), "doc_id bigint, row_key bigint, n_shingles bigint, set_id bigint, needed bigint"),
         run_dir(spark, "shingle-sets"),
     )
     nodes = described.filter("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"), F.max("n_shingles").alias("n_shingles"), F.max("needed").alias("needed")
     )
     by_prefix = Window.partitionBy("prefix").orderBy("set_id")
+    # All prefixes together are larger than the texts, so they go straight into the shuffle and are not stored as well.
+    brought = texts.select("text").mapInArrow(_joined_prefixes(like, common), "set_id bigint, prefixes array<bigint>")
     meetings = store_parquet(
-        described.select("set_id", F.explode("prefixes").alias("prefix"))
+        brought.select("set_id", F.explode("prefixes").alias("prefix"))
         .withColumn("before", F.lag("set_id").over(by_prefix)).withColumn("after", F.lead("set_id").over(by_prefix))
         .filter("before != set_id OR after != set_id").select("set_id", "prefix").distinct(), run_dir(spark, "meetings")
     )

@@ -90,6 +90,16 @@ def test_near_duplicate_groups_equal_all_pairs(docs, rows):
     assert kept.count() == with_words + sum(not s for s in sets)
 
 
+def test_near_duplicates_store_less_than_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "run_dir", lambda spark, name: str(tmp_path / name))
+    numbers = np.random.default_rng(3)
+    texts = [" ".join(map(str, numbers.integers(0, 100_000, 400))) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id bigint, text string")
+    assert near_duplicates.drop_near_duplicates(docs).count() == len(texts)
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert stored < sum(map(len, texts)) / 4
+
+
 def test_large_near_copy_group_stays_whole(spark):
     """A chain in which each text links only to its neighbours is one group."""
     words = [f"w{i}" for i in range(400)]
