@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from joinkit.operators.counts import join_count
 from joinkit.plans.program import run_join_count
 from joinkit.sources.tables import stage_complete
 from joinkit.session import run_dir
@@ -48,3 +50,13 @@ def test_rerun_replaces_partial_stages(spark):
     assert first == again
     assert spark.read.option("header", "true").csv(f"{out}/joined").filter(F.col("id") == "junk").count() == 0
     assert spark.read.text(f"{out}/counts").count() == 3
+
+
+def test_rows_are_shuffled_whole_once_for_counting(spark):
+    """The search for hot keys works on hashes of rows, not on a second shuffle of all columns."""
+    left = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x")], "k string, own string")
+    right = spark.createDataFrame([("a", "z"), ("a", "z")], "k string, other string")
+    counts = join_count(left, right, "k", split_hot_keys=True)
+    plan = counts._jdf.queryExecution().sparkPlan().toString() + counts._jdf.queryExecution().executedPlan().toString()
+    assert len(set(re.findall(r"Exchange hashpartitioning\(k#\d+, own#\d+.*plan_id=(\d+)", plan))) == 1
+    assert sorted(counts.collect()) == [("a", "x", "z", 2), ("a", "y", "z", 2)]
