@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from joinkit.functions.text import fill_empty
 from joinkit.operators.balance import balanced_join
 from joinkit.operators.counts import duplicate_rows, join_count, row_counts
-from joinkit.operators.joins import bucketed_join, equi_join
+from joinkit.operators.joins import PART, bucketed_hash_join, equi_join, with_part
 from joinkit.operators.keyed import key_by, tagged_union
 from joinkit.operators.ordering import sort_with_positions
 from joinkit.operators.partitioning import bucket_of_file, hash_partition, write_bucketed
@@ -273,6 +273,6 @@ def bucketed_join_foobar(spark: SparkSession, tables_dir: str, n: int = 16) -> D
     """R and S stored with the same 16-bucket layout by foobar, then joined without exchanging either side."""
     r, s = relations(spark, tables_dir)
     out = run_dir(spark, "bucketed_join_foobar")
-    lt = write_bucketed(r, unique_table_name("rel_r_by_foobar"), KEY, n, f"{out}/R")
-    rt = write_bucketed(s, unique_table_name("rel_s_by_foobar"), KEY, n, f"{out}/S")
-    return bucketed_join(spark, lt, rt, KEY)
+    lt = write_bucketed(with_part(r, KEY), unique_table_name("rel_r_by_foobar"), KEY, n, f"{out}/R", partition_by=PART)
+    rt = write_bucketed(with_part(s, KEY), unique_table_name("rel_s_by_foobar"), KEY, n, f"{out}/S", partition_by=PART)
+    return bucketed_hash_join(spark, lt, rt, KEY, n)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections import Counter
 
 from joinkit import equi_join, join_count, key_by, write_bucketed
-from joinkit.operators.joins import bucketed_join
+from joinkit.operators.joins import PARTS, bucketed_join
+from joinkit.plans import relations
 from joinkit.session import run_dir, unique_table_name
 from joinkit.sources.tables import read_table
 
@@ -91,3 +92,11 @@ def test_no_task_gets_all_of_a_hot_key(spark):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = _with_salt(left, salts, "k", None, split_side=True).groupBy("k", "__salt").count()
     assert dealt.agg(F.max("count")).first()[0] < 2 * 40_000 / parts
+
+
+def test_bucketed_join_of_stored_relations_sorts_nothing(spark, sf_dir):
+    joined = relations.bucketed_join_foobar(spark, sf_dir)
+    plan = plan_of(joined)
+    assert "ShuffledHashJoin" in plan and "Exchange" not in plan and "Sort" not in plan
+    # A task for each part of a bucket.
+    assert joined.rdd.getNumPartitions() == 16 * PARTS
