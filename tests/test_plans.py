@@ -6,7 +6,7 @@ from collections import Counter
 
 from joinkit import equi_join, join_count, key_by, write_bucketed
 from joinkit.operators.joins import PARTS, bucketed_join
-from joinkit.plans import relations
+from joinkit.plans import program, relations
 from joinkit.session import run_dir, unique_table_name
 from joinkit.sources.tables import read_table
 
@@ -100,3 +100,15 @@ def test_bucketed_join_of_stored_relations_sorts_nothing(spark, sf_dir):
     assert "ShuffledHashJoin" in plan and "Exchange" not in plan and "Sort" not in plan
     # A task for each part of a bucket.
     assert joined.rdd.getNumPartitions() == 16 * PARTS
+
+
+def test_stored_buckets_are_joined_without_sorting(spark, sf_dir, monkeypatch):
+    plans, write = [], program.write_csv
+
+    def watched(df, *args, **kwargs):
+        plans.append(plan_of(df))
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(program, "write_csv", watched)
+    program.join_stored_buckets(spark, sf_dir)
+    assert "ShuffledHashJoin" in plans[0] and "Exchange" not in plans[0] and "Sort" not in plans[0]
