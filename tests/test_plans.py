@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from joinkit import equi_join, join_count, key_by, write_bucketed
+from joinkit.operators.balance import balanced_join
 from joinkit.operators.joins import PARTS, bucketed_join
 from joinkit.plans import program, relations
 from joinkit.session import run_dir, unique_table_name
@@ -112,3 +113,10 @@ def test_stored_buckets_are_joined_without_sorting(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(program, "write_csv", watched)
     program.join_stored_buckets(spark, sf_dir)
     assert "ShuffledHashJoin" in plans[0] and "Exchange" not in plans[0] and "Sort" not in plans[0]
+
+
+def test_balanced_join_holds_the_side_with_less_frequent_keys(spark):
+    hot, plain = spark.range(500).selectExpr("id % 2 AS k", "id AS v"), spark.range(100).selectExpr("id AS k", "id AS w")
+    for left, right, held in ((hot, plain, "BuildRight"), (plain, hot, "BuildLeft")):
+        plan = plan_of(balanced_join(left, right, "k", 3))
+        assert "ShuffledHashJoin" in plan and held in plan and "SortMergeJoin" not in plan
