@@ -1,13 +1,14 @@
 """A uniform sample of a join, drawn before joining.
 
-The rows of a key on both sides are numbered, so the key's pairs are numbers too:
-left number times right rows plus right number.  Each number is drawn with the same
-probability, which skips from one drawn pair to the next instead of looking at
-every pair, and only drawn pairs are joined with their rows.
+The right rows of a key are numbered, and every left row draws the numbers of its
+partners, each with the same probability.  The number drawn first is known before the
+key's right rows are counted.  Left rows whose first number no key reaches are dropped
+where they are, so for small samples few of them are ever shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,27 +23,20 @@ from joinkit.operators.validation import require_column, require_comparable_keys
 from joinkit.session import run_dir
 from joinkit.sources.tables import store_parquet
 
-#: Pairs of a key that one task draws from at most.
-BLOCK = 100_000_000
-#: Pairs drawn at once.
-DRAWS = 100_000
 
-
-def _draw(fraction: float, seed: int):
+def _draw_on(fraction: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs drawn from each row's stretch of ``n`` pairs that starts at ``start``."""
+        """Each row with all the numbers below ``n`` that it draws, of which ``number`` is the first."""
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for rows in batches:
-            starts, sizes = (rows.column(c).to_numpy() for c in ("start", "n"))
-            ends = sizes.cumsum()
-            last = -1
-            while len(ends) and last < ends[-1]:
+            number, n = (rows.column(c).to_numpy() for c in ("number", "n"))
+            row = np.arange(len(n))
+            while len(row):
+                yield pa.RecordBatch.from_arrays([*(rows.column(c).take(pa.array(row)) for c in ("key", "row")), pa.array(number)], ["key", "row", "number"])
                 # The gaps between successes of independent trials are geometric.
-                at = last + random.geometric(fraction, DRAWS).cumsum()
-                last, at = at[-1], at[at < ends[-1]]
-                row = np.searchsorted(ends, at, "right")
-                number = starts[row] + at - (ends[row] - sizes[row])
-                yield pa.RecordBatch.from_arrays([rows.column("key").take(pa.array(row)), pa.array(number)], ["key", "number"])
+                number = number + random.geometric(fraction, len(row))
+                more = number < n[row]
+                row, number = row[more], number[more]
 
     return run
 
@@ -58,22 +52,19 @@ def sample_join(left: DataFrame, right: DataFrame, on: str, fraction: float, see
     if not 0 < fraction <= 1:
         raise ValueError("the fraction has to be above 0 and at most 1")
 
-    def numbered(df: DataFrame) -> DataFrame:
-        packed = df.filter(F.col(on).isNotNull()).select(F.col(on).alias("key"), F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
-        return number_within(packed, "key", "number")
+    def packed(df: DataFrame) -> DataFrame:
+        return df.filter(F.col(on).isNotNull()).select(F.col(on).alias("key"), F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
 
-    rows, others = numbered(left), numbered(right)
-    count = F.count(F.lit(1))
-    sizes = rows.groupBy("key").agg(count.alias("a")).join(others.groupBy("key").agg(count.alias("b")), "key")
-    pairs = F.col("a") * F.col("b")
-    blocks = sizes.select("key", "b", pairs.alias("pairs"), F.explode(F.sequence(F.lit(0).cast("bigint"), pairs - 1, F.lit(BLOCK).cast("bigint"))).alias("start"))
-    kind = left.schema[on].dataType.simpleString()
-    stretches = blocks.repartition("key", "start").select("key", "start", F.least(F.lit(BLOCK), F.col("pairs") - F.col("start")).alias("n"))
+    work = run_dir(left.sparkSession, "sampled-join")
+    partners = store_parquet(packed(right).groupBy("key").agg(F.count(F.lit(1)).alias("n")), f"{work}/partners")
+    most = partners.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    first = F.floor(F.log1p(-F.rand(seed)) / F.lit(math.log1p(-fraction))) if fraction < 1 else F.lit(0)
+    starts = packed(left).withColumn("number", first.cast("bigint")).filter(F.col("number") < most)
+    starts = starts.join(partners, "key").filter(F.col("number") < F.col("n"))
     # Stored, so that a task that runs again can't draw other pairs.
-    drawn = store_parquet(stretches.mapInArrow(_draw(fraction, seed), f"key {kind}, number bigint"), run_dir(left.sparkSession, "sampled-pairs"))
-    places = drawn.join(sizes.select("key", "b"), "key").select("key", F.call_function("div", "number", "b").alias("i"), (F.col("number") % F.col("b")).alias("j"))
-    found = places.alias("p").join(rows.alias("l"), (F.col("p.key") == F.col("l.key")) & (F.col("i") == F.col("l.number"))).select("p.key", "j", F.col("l.row").alias("l"))
-    joined = found.alias("p").join(others.alias("r"), (F.col("p.key") == F.col("r.key")) & (F.col("j") == F.col("r.number"))).select("l", F.col("r.row").alias("r"))
+    drawn = store_parquet(starts.mapInArrow(_draw_on(fraction, seed), starts.select("key", "row", "number").schema), f"{work}/drawn")
+    others = number_within(packed(right), "key", "number")
+    joined = drawn.alias("l").join(others.alias("r"), ["key", "number"]).select(F.col("l.row").alias("l"), F.col("r.row").alias("r"))
     rest = [c for c in right.columns if c != on]
     return joined.select(
         *[F.col("l")[c].alias(c) for c in left.columns], *[F.col("r")[c].alias(name) for c, name in zip(rest, suffixed_names(left.columns, rest, suffix))]

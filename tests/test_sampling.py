@@ -40,3 +40,11 @@ def test_foobar_sample(spark, sf_dir):
     sample = Counter(tuple(r) for r in relations.sample_joined_rows(spark, sf_dir).collect())
     expected = joined.total() / 100
     assert not sample - joined and abs(sample.total() - expected) <= 5 * expected**0.5 + 1
+
+
+def test_rows_without_a_draw_are_dropped_before_the_shuffle(spark):
+    left, right = spark.range(20_000).selectExpr("id % 5000 AS k", "id AS v"), spark.range(5000).selectExpr("id AS k", "id AS w")
+    sampled = sample_join(left, right, "k", 0.01)
+    assert abs(sampled.count() - 200) <= 5 * 200**0.5
+    # Only drawn left rows are read for the last join.
+    assert "drawn" in "".join(sampled.inputFiles()) and sampled.columns == ["k", "v", "w"]
