@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from joinkit.operators.counts import join_count
+from joinkit.operators.counts import COPIES, join_count, repeat_rows
 from joinkit.plans.program import run_join_count
 from joinkit.sources.tables import stage_complete
 from joinkit.session import run_dir
@@ -60,3 +60,13 @@ def test_rows_are_shuffled_whole_once_for_counting(spark):
     plan = counts._jdf.queryExecution().sparkPlan().toString() + counts._jdf.queryExecution().executedPlan().toString()
     assert len(set(re.findall(r"Exchange hashpartitioning\(k#\d+, own#\d+.*plan_id=(\d+)", plan))) == 1
     assert sorted(counts.collect()) == [("a", "x", "z", 2), ("a", "y", "z", 2)]
+
+
+def test_repeated_rows_are_made_in_one_pass(spark):
+    # Made-up counts: none, unknown, single, few, and more than one array of copies holds; rows with NULL and empty fields.
+    often = {("zero", "x"): 0, ("unknown", "x"): None, (None, "x"): 1, ("", None): 2, ("full", "x"): COPIES, ("more", "x"): 2 * COPIES + 1}
+    path = run_dir(spark, "repeated")
+    spark.createDataFrame([(*row, n) for row, n in often.items()], "a string, b string, cnt bigint").write.parquet(path)
+    rows = repeat_rows(spark.read.parquet(path))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {(r.a, r.b): r["count"] for r in rows.groupBy("a", "b").count().collect()} == {row: n for row, n in often.items() if n}
