@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from joinkit.operators.counts import COPIES, join_count, repeat_rows
+from joinkit.plans import program
 from joinkit.plans.program import run_join_count
 from joinkit.sources.tables import stage_complete
 from joinkit.session import run_dir
@@ -70,3 +71,21 @@ def test_repeated_rows_are_made_in_one_pass(spark):
     rows = repeat_rows(spark.read.parquet(path))
     assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
     assert {(r.a, r.b): r["count"] for r in rows.groupBy("a", "b").count().collect()} == {row: n for row, n in often.items() if n}
+
+
+def test_each_output_of_stored_relations_reads_the_counts_once(spark, tmp_path, monkeypatch):
+    # Made-up relations: a row that comes twice, NULL and empty keys, and a key without partner.
+    names = ["id", "rank", "salary", "fname", "sname", "married", "foobar"]
+    for table, columns, keys in (("rel_r", names, ["a", "a", None, "alone"]), ("rel_s", [*names[::-1][1:], "foobar"], ["a", "", "b"])):
+        rows = [tuple(key if c == "foobar" else "same" for c in columns) for key in keys]
+        spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)).write.parquet(f"{tmp_path}/{table}.parquet")
+    scans = {}
+    for name in ("write_csv", "write_counts"):
+        def watched(df, *args, name=name, write=getattr(program, name), **kwargs):
+            scans[name] = df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+            return write(df, *args, **kwargs)
+
+        monkeypatch.setattr(program, name, watched)
+    counts = program.join_count_tables(spark, str(tmp_path))
+    assert {(r.foobar, r.cnt) for r in counts.collect()} == {("a", 2), ("", 1)}
+    assert scans == {"write_csv": 1, "write_counts": 1}
